@@ -39,3 +39,48 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED = set()
+
+
+def write_bytes(spark: SparkSession, uri: str, data: bytes) -> None:
+    """Write ``data`` to ``uri`` through Hadoop's FileSystem (any scheme)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(uri)
+    fs = path.getFileSystem(conf)
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
+def ensure_package_on_workers(spark: SparkSession) -> None:
+    """Make ``churnkit`` importable in Python workers, once per application.
+
+    The package is zipped into the shared work folder and added with
+    ``addPyFile``, so executors on other machines load the same code as the
+    driver. Called before any stage that runs Python on the executors.
+    """
+    import io
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    arc = os.path.join("churnkit", os.path.relpath(full, pkg_dir))
+                    zf.write(full, arc)
+    archive = new_work_dir(spark, "pyfiles") + "/churnkit.zip"
+    write_bytes(spark, archive, buf.getvalue())
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
