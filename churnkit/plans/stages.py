@@ -312,3 +312,52 @@ class ForestExplainerModel(Model, _ExplainerParams, MLReadable, MLWritable):
 def node_table(spark, rows) -> DataFrame:
     """A node table from Python tuples in NODE_SCHEMA order (for small forests)."""
     return spark.createDataFrame(rows, NODE_SCHEMA)
+
+
+class _StandardizerParams(HasInputCols):
+    means = Param(Params._dummy(), "means", "fitted mean of each input column",
+                  typeConverter=TypeConverters.toListFloat)
+    stddevs = Param(Params._dummy(), "stddevs", "fitted standard deviation of each column",
+                    typeConverter=TypeConverters.toListFloat)
+
+
+class ColumnStandardizer(Estimator, _StandardizerParams, DefaultParamsReadable,
+                         DefaultParamsWritable):
+    """Example of a user-defined stage with fitted state: centres and scales
+    numeric columns in place by their fitted mean and standard deviation.
+
+    Subclassing ``Estimator``/``Model`` with the default Params readers and
+    writers is all a stage needs to save, reload and nest in a pipeline.
+    """
+
+    @keyword_only
+    def __init__(self, inputCols=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _fit(self, df: DataFrame):
+        cols = self.getInputCols()
+        row = df.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)],
+                     *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(cols)]).first()
+        return ColumnStandardizerModel(
+            inputCols=cols,
+            means=[float(row[f"m{i}"] or 0.0) for i in range(len(cols))],
+            stddevs=[float(row[f"s{i}"] or 0.0) for i in range(len(cols))])
+
+
+class ColumnStandardizerModel(Model, _StandardizerParams, DefaultParamsReadable,
+                              DefaultParamsWritable):
+    """(x - mean) / stddev per fitted column; a zero spread gives 0.0."""
+
+    @keyword_only
+    def __init__(self, inputCols=None, means=None, stddevs=None):
+        super().__init__()
+        self._set(**self._input_kwargs)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        exprs = {}
+        for c, m, s in zip(self.getInputCols(), self.getOrDefault(self.means),
+                           self.getOrDefault(self.stddevs)):
+            centred = F.col(c).cast("double") - F.lit(m)
+            exprs[c] = F.lit(0.0) if s == 0.0 else centred / F.lit(s)
+        return df.withColumns(exprs)
