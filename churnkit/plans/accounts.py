@@ -204,3 +204,8 @@ def drop_columns(spark, data_dir):
 def feature_label_split(spark, data_dir):
     """Key, the 12 text features and a numeric label."""
     return features.feature_label_split(accounts(spark, data_dir), KEY, FEATURES, LABEL)
+
+
+def filter_present(spark, data_dir):
+    """Typed accounts whose Balance is neither NULL nor NaN."""
+    return cleaning.filter_present(read_table(spark, data_dir, "typed_accounts"), "Balance")

@@ -1,0 +1,24 @@
+"""Reference SQL for queries whose result SQL can state exactly.
+
+Each ``<query>.sql`` file computes, over views named after the tables, what
+the DataFrame job of the same name returns. The test suite runs them in
+DuckDB and compares results with the Spark jobs.
+"""
+
+import os
+
+_HERE = os.path.dirname(os.path.abspath(__file__))
+
+
+def statement(name: str) -> str:
+    with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as fh:
+        return fh.read()
+
+
+def oracle_statements() -> dict:
+    """All reference statements by query name."""
+    out = {}
+    for f in sorted(os.listdir(_HERE)):
+        if f.endswith(".sql"):
+            out[f[:-4]] = statement(f[:-4])
+    return out
