@@ -3,8 +3,9 @@
 A forest is a table with one row per node: tree_id, node_id, feature (NULL at
 a leaf), threshold, left_child, right_child, n0 and n1 (class counts). A row
 goes left when its feature value is <= threshold; NULL and NaN go right. A
-leaf gives n1 / (n0 + n1), and the forest's probability is the mean over
-trees.
+split node without a usable test (NULL feature, NULL or NaN threshold) sends
+every row right. A leaf gives n1 / (n0 + n1), and the forest's probability
+is the mean over trees.
 
 The node table is model state of bounded size (checked on load); it is
 compiled into one JVM expression per tree for scoring, so probabilities are
@@ -18,6 +19,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Feature index of a split node that sends every row to its right child.
+ALWAYS_RIGHT = -2
+
 # Largest node table loaded into a scoring or explaining stage.
 MAX_FOREST_NODES = 2_000_000
 # Forests up to this many nodes are scored with compiled CASE expressions;
@@ -31,7 +35,7 @@ NODE_SCHEMA = ("tree_id int, node_id int, feature string, threshold double, "
 @dataclass
 class Tree:
     """One tree as parallel arrays indexed by node id."""
-    feature: np.ndarray      # feature index, -1 at a leaf
+    feature: np.ndarray      # feature index, -1 at a leaf, ALWAYS_RIGHT without a test
     threshold: np.ndarray
     left: np.ndarray
     right: np.ndarray
@@ -85,10 +89,14 @@ def load_forest(nodes: DataFrame, feature_names, max_nodes=MAX_FOREST_NODES) ->
         for r in rs:
             i = r["node_id"]
             if r["left_child"] is not None and r["left_child"] >= 0:
-                if r["feature"] not in index:
+                t = r["threshold"]
+                if r["feature"] is None or t is None or t != t:
+                    feat[i] = ALWAYS_RIGHT
+                elif r["feature"] not in index:
                     raise ValueError(f"forest tests unknown feature {r['feature']!r}")
-                feat[i] = index[r["feature"]]
-                thr[i] = float(r["threshold"])
+                else:
+                    feat[i] = index[r["feature"]]
+                    thr[i] = float(t)
                 left[i] = r["left_child"]
                 right[i] = r["right_child"]
             n0[i] = float(r["n0"])
@@ -98,6 +106,8 @@ def load_forest(nodes: DataFrame, feature_names, max_nodes=MAX_FOREST_NODES) ->
 
 
 def _tree_expression(tree: Tree, names, node=0) -> Column:
+    if tree.feature[node] == ALWAYS_RIGHT:
+        return _tree_expression(tree, names, int(tree.right[node]))
     if tree.feature[node] < 0:
         return F.lit(tree.leaf_value(node))
     col = F.col(f"`{names[tree.feature[node]]}`")

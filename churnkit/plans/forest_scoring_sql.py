@@ -25,6 +25,7 @@ def probability_sql(features_sql, keep=("CustomerId",)):
         f"walk(rid, tree_id, node_id) AS (SELECT f.rid, n.tree_id, n.node_id FROM feats f "
         f"JOIN nodes n ON n.node_id = 0 "
         f"UNION ALL SELECT w.rid, n.tree_id, CASE WHEN {_feature_value()} <= n.threshold "
+        f"AND NOT isnan(n.threshold) AND NOT isnan({_feature_value()}) "
         f"THEN n.left_child ELSE n.right_child END FROM walk w JOIN nodes n "
         f"ON n.tree_id = w.tree_id AND n.node_id = w.node_id JOIN feats f ON f.rid = w.rid "
         f"WHERE n.left_child >= 0), "
