@@ -311,7 +311,11 @@ class ForestExplainerModel(Model, _ExplainerParams, MLReadable, MLWritable):
 
 def node_table(spark, rows) -> DataFrame:
     """A node table from Python tuples in NODE_SCHEMA order (for small forests)."""
-    return spark.createDataFrame(rows, NODE_SCHEMA)
+    def as_float(v):
+        return None if v is None else float(v)
+    typed = [(t, n, f, as_float(th), l, r, as_float(a), as_float(b))
+             for t, n, f, th, l, r, a, b in rows]
+    return spark.createDataFrame(typed, NODE_SCHEMA)
 
 
 class _StandardizerParams(HasInputCols):
