@@ -157,20 +157,29 @@ def column_mean(df: DataFrame, cols) -> DataFrame:
 def fit_fill_values(df: DataFrame, cols):
     """Fit one fill value per column: the mode for text, the rounded mean for numbers.
 
+    Means and modes are computed by one job (two branches of one result).
     Returns (text_fills, numeric_fills) as dicts. Raises ValueError naming
     the first column that has no present value.
     """
     cols = list(cols)
     text_cols = string_columns(df, cols)
     num_cols = [c for c in cols if c not in text_cols]
-    text_fills, numeric_fills = {}, {}
+    parts = []
     if num_cols:
-        row = df.agg(*[rounded_mean(c).alias(c) for c in num_cols]).collect()[0]
-        numeric_fills = {c: row[c] for c in num_cols}
+        means = _one_row_to_rows(
+            df.agg(*[rounded_mean(c).alias(f"{c}__mean") for c in num_cols]), num_cols, ["mean"])
+        parts.append(means.select("column_name", F.lit(None).cast("string").alias("text"),
+                                  F.col("mean").cast("double").alias("number")))
     if text_cols:
-        modes = {r["column_name"]: r["mode"]
-                 for r in column_mode(df, text_cols).collect()}
-        text_fills = {c: modes.get(c) for c in text_cols}
+        modes = column_mode(df, text_cols)
+        parts.append(modes.select("column_name", F.col("mode").alias("text"),
+                                  F.lit(None).cast("double").alias("number")))
+    fitted = parts[0]
+    for p in parts[1:]:
+        fitted = fitted.unionByName(p)
+    found = {r["column_name"]: r for r in fitted.collect()}
+    text_fills = {c: (found[c]["text"] if c in found else None) for c in text_cols}
+    numeric_fills = {c: (found[c]["number"] if c in found else None) for c in num_cols}
     for c in cols:
         v = text_fills.get(c) if c in text_fills else numeric_fills.get(c)
         if v is None:

@@ -18,6 +18,28 @@ from churnkit.operators.ordering import with_row_position
 BROADCAST_DICTIONARY_ROWS = 1_000_000
 
 
+def ranked_dictionary(df: DataFrame, cols):
+    """(dictionary, sizes): the dictionary as in ``category_dictionary`` and
+    the number of values per column, from one ranking pass.
+
+    Values are ranked by a distributed sort on (column, count desc, value);
+    each column's first position and size come back in one small collect
+    (one row per column) and become literal offsets, so no join is needed.
+    """
+    counts = value_counts(df, cols)
+    ranked, _ = with_row_position(
+        counts, [F.col("column_name"), F.col("count").desc(), F.col("value")], "__pos")
+    bounds = {r[0]: (r[1], r[2]) for r in ranked.groupBy("column_name").agg(
+        F.min("__pos"), F.count(F.lit(1))).collect()}
+    first = F.lit(0).cast("bigint")
+    for c, (lo, _) in bounds.items():
+        first = F.when(F.col("column_name") == F.lit(c), F.lit(lo)).otherwise(first)
+    coded = ranked.select("column_name", "value",
+                          (F.col("__pos") - first).cast("double").alias("code"),
+                          F.col("count").cast("bigint").alias("count"))
+    return coded, {c: n for c, (_, n) in bounds.items()}
+
+
 def category_dictionary(df: DataFrame, cols) -> DataFrame:
     """(column_name, value, code, count) for every non-NULL value of the text columns.
 
@@ -25,15 +47,7 @@ def category_dictionary(df: DataFrame, cols) -> DataFrame:
     The ranking is materialized (checkpointed), so codes stay fixed when the
     dictionary is reused.
     """
-    counts = value_counts(df, cols)
-    ranked, _ = with_row_position(
-        counts, [F.col("column_name"), F.col("count").desc(), F.col("value")], "__pos")
-    first = ranked.groupBy("column_name").agg(F.min("__pos").alias("__first"))
-    coded = (ranked.join(F.broadcast(first), "column_name")
-             .select("column_name", "value",
-                     (F.col("__pos") - F.col("__first")).cast("double").alias("code"),
-                     F.col("count").cast("bigint").alias("count")))
-    return coded
+    return ranked_dictionary(df, cols)[0]
 
 
 def frequency_index(df: DataFrame, col: str) -> DataFrame:

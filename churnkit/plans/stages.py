@@ -175,8 +175,7 @@ class CategoryEncoder(Estimator, _EncoderParams, DefaultParamsReadable,
 
     def _fit(self, df: DataFrame):
         cols = cleaning.string_columns(df, _present(df, self.getInputCols()))
-        dictionary = encoding.category_dictionary(df, cols)
-        sizes = encoding.dictionary_sizes(dictionary)
+        dictionary, sizes = encoding.ranked_dictionary(df, cols)
         model = CategoryEncoderModel(
             inputCols=self.getInputCols(), encodedCols=cols,
             dictionarySizes=[int(sizes.get(c, 0)) for c in cols],
