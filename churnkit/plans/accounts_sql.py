@@ -267,4 +267,33 @@ def statements():
         "feature_label_split": FEATURE_LABEL_SPLIT_SQL,
         "csv_sink": CSV_SINK_SQL,
         "filter_present": FILTER_PRESENT_SQL,
+        "typed_roundtrip_check": TYPED_ROUNDTRIP_CHECK_SQL,
     }
+
+
+def _typed_sql():
+    text, nums = ["Name", "Gender"], ["Age", "Balance", "Churn"]
+    clean = ("SELECT CustomerId, " + ", ".join(f"{nan(tok(c))} AS {c}" for c in text)
+             + ", CAST(Age AS DOUBLE) AS Age, "
+             "CASE WHEN isnan(Balance) THEN NULL ELSE CAST(Balance AS DOUBLE) END AS Balance, "
+             "CAST(CAST(Churn AS INTEGER) AS DOUBLE) AS Churn FROM typed_accounts")
+    counts = (f"SELECT column_name, value, count(*) AS n FROM ({unpivot(text, 'c')}) "
+              f"WHERE value IS NOT NULL GROUP BY column_name, value")
+    modes = (f"SELECT column_name, value FROM (SELECT *, row_number() OVER (PARTITION BY "
+             f"column_name ORDER BY n DESC, value) AS r FROM ({counts})) WHERE r = 1")
+    means = "SELECT " + ", ".join(f"{mean2(c)} AS {c}" for c in nums) + " FROM c"
+    filled_cols = ", ".join(
+        [f"coalesce(c.{t}, (SELECT value FROM modes WHERE column_name = '{t}')) AS {t}" for t in text]
+        + [f"coalesce(c.{n}, (SELECT {n} FROM means)) AS {n}" for n in nums])
+    dict_sql = (f"SELECT column_name, value, (row_number() OVER (PARTITION BY column_name ORDER BY "
+                f"count(*) DESC, value) - 1)::DOUBLE AS code FROM ({unpivot(text, 'f')}) "
+                f"GROUP BY column_name, value")
+    def code(t):
+        return f"(SELECT code FROM dict d WHERE d.column_name = '{t}' AND d.value = f.{t}) AS {t}"
+
+    return (f"WITH c AS ({clean}), modes AS ({modes}), means AS ({means}), "
+            f"f AS (SELECT c.CustomerId, {filled_cols} FROM c), dict AS ({dict_sql}) "
+            f"SELECT f.CustomerId, {code('Name')}, f.Age, {code('Gender')}, f.Balance, f.Churn FROM f")
+
+
+TYPED_ROUNDTRIP_CHECK_SQL = _typed_sql()

@@ -64,6 +64,20 @@ HOLDOUT_EVALUATION_JOB_SQL = (
     f"SELECT m.*, (SELECT accuracy FROM ({ACCURACY_SQL})) AS accuracy FROM ({CONFUSION_MATRIX_SQL}) m")
 
 
+def _latest_customer_score():
+    from churnkit.plans.requests_sql import DISTINCT_REQUESTS
+    feats = preprocess_sql("churn_accounts", f"({DISTINCT_REQUESTS})",
+                           keep=("RequestId", "CustomerId", "SubmittedAt"),
+                           extra=("RequestId", "SubmittedAt"))
+    scored = probability_sql(feats, keep=("RequestId", "CustomerId", "SubmittedAt"))
+    return (f"SELECT CustomerId, RequestId, SubmittedAt, CASE WHEN Probability > 0.5 THEN 1 "
+            f"ELSE 0 END::INTEGER AS Prediction, Probability FROM ({scored}) QUALIFY "
+            f"row_number() OVER (PARTITION BY CustomerId ORDER BY SubmittedAt DESC, RequestId DESC) = 1")
+
+
+STREAMING_LATEST_CUSTOMER_SCORE_SQL = _latest_customer_score()
+
+
 def statements():
     return {
         "forest_probability": FOREST_PROBABILITY_SQL,
@@ -71,4 +85,5 @@ def statements():
         "confusion_matrix": CONFUSION_MATRIX_SQL,
         "accuracy": ACCURACY_SQL,
         "holdout_evaluation_job": HOLDOUT_EVALUATION_JOB_SQL,
+        "streaming_latest_customer_score": STREAMING_LATEST_CUSTOMER_SCORE_SQL,
     }

@@ -29,7 +29,7 @@ CUSTOMER_ID_PATTERN = r"^[0-9]{1,18}$"
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Drop one trailing carriage return from every line and a leading byte
     order mark from line 1."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), "\r\\z", "")
     text = F.when(F.col("line_no") == 1,
                   F.regexp_replace(text, "^" + BYTE_ORDER_MARK, "")).otherwise(text)
     return lines.select("file_name", F.col("line_no").cast("int").alias("line_no"),
