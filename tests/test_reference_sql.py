@@ -26,6 +26,7 @@ BATCH_JOBS = {
     "satisfaction_enrichment_job": jobs.satisfaction_enrichment_job,
     "model_save_load": jobs.model_save_load,
     "csv_sink": files.csv_sink,
+    "typed_roundtrip_check": jobs.typed_roundtrip_check,
 }
 
 
@@ -68,12 +69,15 @@ def test_streaming_results_match_reference_sql(spark, small_dir, con, tmp_path):
         streaming_jobs.run_missing_rates(spark, work)
         streaming_jobs.run_unseen_categories(spark, work, prep)
         streaming_jobs.run_forest_scoring(spark, work, prep, forest)
+        streaming_jobs.run_latest_customer_score(spark, work, prep, forest)
     sql = reference_statements()
     for name, result in [
             ("streaming_request_dedup", streaming_jobs.deduped_requests(spark, work)),
             ("streaming_hourly_request_counts", streaming_jobs.hourly_request_counts(spark, work)),
             ("streaming_missing_rates", streaming_jobs.missing_rates(spark, work)),
-            ("streaming_unseen_categories", streaming_jobs.unseen_categories(spark, work))]:
+            ("streaming_unseen_categories", streaming_jobs.unseen_categories(spark, work)),
+            ("streaming_latest_customer_score",
+             streaming_jobs.latest_customer_scores(spark, work))]:
         assert_same_rows(result.collect(), con.execute(sql[name]).fetchall())
     batch = jobs.supplied_forest_scoring_job(spark, small_dir)
     streamed = streaming_jobs.forest_scores(spark, work)
