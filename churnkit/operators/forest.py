@@ -148,7 +148,7 @@ def nodes_from_mllib(spark: SparkSession, model, feature_names, work_dir: str) -
     Class counts are the leaf's impurity statistics (bootstrap-weighted).
     """
     path = os.path.join(work_dir, "mllib_forest")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     data = spark.read.parquet(os.path.join(path, "data"))
     names = F.array(*[F.lit(n) for n in feature_names])
     nd = data.select(F.col("treeID").alias("tree_id"), F.col("nodeData").alias("n"))

@@ -191,7 +191,7 @@ class _DataFrameStateWriter(MLWriter):
 
     def saveImpl(self, path):
         DefaultParamsWriter.saveMetadata(self.instance, path, self.sc)
-        getattr(self.instance, self.attr).write.mode("overwrite").parquet(
+        getattr(self.instance, self.attr).write.mode("errorifexists").parquet(
             os.path.join(path, self.name))
 
 

@@ -8,6 +8,7 @@ nor repeats a request.
 """
 
 import os
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -84,13 +85,25 @@ def append_files(df: DataFrame, out_dir: str, checkpoint_dir: str, name: str):
             .queryName(name).trigger(availableNow=True).start())
 
 
+def attempt_dir(parent: str) -> str:
+    """A fresh folder for one attempt at writing a micro-batch's output.
+
+    A replayed micro-batch writes a new attempt instead of replacing an
+    earlier one; readers keep one committed attempt per batch (attempts of
+    one batch hold the same rows, and an unfinished attempt has no visible
+    files).
+    """
+    return os.path.join(parent, f"attempt={uuid.uuid4().hex}")
+
+
 def snapshot_sink(df: DataFrame, out_dir: str, checkpoint_dir: str, name: str,
                   mode: str = "complete"):
-    """Start a query whose every micro-batch is written to its own folder
-    ``<out_dir>/batch=<id>`` (overwritten if the batch is replayed)."""
+    """Start a query whose every micro-batch is written below its own folder
+    ``<out_dir>/batch=<id>/attempt=<uuid>``."""
 
     def write_batch(batch_df, batch_id):
-        batch_df.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
+        batch_df.write.mode("errorifexists").parquet(
+            attempt_dir(os.path.join(out_dir, f"batch={batch_id}")))
 
     return (df.writeStream.outputMode(mode).foreachBatch(write_batch)
             .option("checkpointLocation", checkpoint_dir)
