@@ -50,3 +50,22 @@ def with_accuracy(matrix: DataFrame, actual="actual", predicted="predicted") ->
     total = F.sum("count").over(whole)
     return matrix.withColumn(
         "accuracy", F.try_divide(diag.cast("double"), total.cast("double")))
+
+
+def calibration(df: DataFrame, probability="Probability", actual="actual", bins=10) -> DataFrame:
+    """Per fixed-width probability bin: rows, mean predicted probability and
+    observed share of class 1, over rows with a known actual class.
+
+    Bin i holds probabilities in [i / bins, (i + 1) / bins); 1.0 falls in the
+    last bin. A grouped aggregate with partial aggregation; no sort.
+    """
+    p = F.col(probability)
+    b = F.least(F.floor(p * F.lit(bins)), F.lit(bins - 1)).cast("int")
+    known = df.filter(F.col(actual).isNotNull())
+    return known.groupBy(b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(p).alias("mean_probability"),
+        F.avg(F.col(actual).cast("double")).alias("observed_rate"),
+    ).select((F.col("bin") / F.lit(float(bins))).alias("bin_start"),
+             ((F.col("bin") + 1) / F.lit(float(bins))).alias("bin_end"),
+             "rows", "mean_probability", "observed_rate")

@@ -67,12 +67,10 @@ def shap_feature_importance(spark, data_dir):
     return mean_importance(with_shap(feats, forest, [KEY]), forest.feature_names)
 
 
-def holdout_predictions(spark, data_dir, seed=42) -> DataFrame:
-    """Hold-out rows with actual and predicted class under the supplied forest.
-
-    Preprocessing is fitted on the training side only and applied to the
-    hold-out side; rows whose label is neither '1' nor '0' are left out.
-    """
+def holdout_scores(spark, data_dir, seed=42) -> DataFrame:
+    """Hold-out rows with actual class and the supplied forest's Probability
+    and Prediction; preprocessing is fitted on the training side only and rows
+    whose label is neither '1' nor '0' are left out."""
     split = ordering.train_test_split(accounts(spark, data_dir), KEY, seed)
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
@@ -80,8 +78,20 @@ def holdout_predictions(spark, data_dir, seed=42) -> DataFrame:
     feats = model_features(model, test.withColumn(
         "actual", metrics.numeric_label(LABEL)), [KEY, "actual"])
     scored = score_with_forest(feats, supplied_forest(spark, data_dir))
-    return (scored.filter(F.col("actual").isNotNull())
-            .select(KEY, "actual", F.col("Prediction").alias("predicted")))
+    return scored.filter(F.col("actual").isNotNull()).select(
+        KEY, "actual", "Probability", "Prediction")
+
+
+def probability_calibration(spark, data_dir):
+    """Calibration of the supplied forest on the hold-out: per probability
+    decile bin, rows, mean predicted probability and observed churn rate."""
+    return metrics.calibration(holdout_scores(spark, data_dir))
+
+
+def holdout_predictions(spark, data_dir, seed=42) -> DataFrame:
+    """Hold-out rows with actual and predicted class under the supplied forest."""
+    return holdout_scores(spark, data_dir, seed).select(
+        KEY, "actual", F.col("Prediction").alias("predicted"))
 
 
 def confusion_matrix(spark, data_dir):

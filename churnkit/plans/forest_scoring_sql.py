@@ -45,6 +45,18 @@ _TRAIN = f"(SELECT * FROM ({SPLIT}) WHERE split = 'train')"
 _TEST = (f"(SELECT *, CASE WHEN Exited = '1' THEN 1 WHEN Exited = '0' THEN 0 END AS actual "
          f"FROM ({SPLIT}) WHERE split = 'test')")
 
+_HOLDOUT_SCORES = (
+    "SELECT actual, Probability FROM ("
+    + probability_sql(preprocess_sql(_TRAIN, _TEST, keep=("CustomerId", "actual"), extra=("actual",)),
+                      keep=("CustomerId", "actual"))
+    + ") WHERE actual IS NOT NULL")
+
+PROBABILITY_CALIBRATION_SQL = (
+    f"SELECT bin / 10.0 AS bin_start, (bin + 1) / 10.0 AS bin_end, count(*) AS rows, "
+    f"avg(Probability) AS mean_probability, avg(actual::DOUBLE) AS observed_rate FROM "
+    f"(SELECT *, least(floor(Probability * 10), 9)::INTEGER AS bin FROM ({_HOLDOUT_SCORES})) "
+    f"GROUP BY bin")
+
 _HOLDOUT = (
     f"SELECT actual, CASE WHEN Probability > 0.5 THEN 1 ELSE 0 END AS predicted FROM ("
     + probability_sql(preprocess_sql(_TRAIN, _TEST, keep=("CustomerId", "actual"), extra=("actual",)),
@@ -86,4 +98,5 @@ def statements():
         "accuracy": ACCURACY_SQL,
         "holdout_evaluation_job": HOLDOUT_EVALUATION_JOB_SQL,
         "streaming_latest_customer_score": STREAMING_LATEST_CUSTOMER_SCORE_SQL,
+        "probability_calibration": PROBABILITY_CALIBRATION_SQL,
     }

@@ -21,7 +21,8 @@ BATCH_JOBS = {
         "row_number", "restore_order", "limit_rows", "request_volume_by_customer",
         "batch_summary", "late_request_report")},
     **{n: getattr(forest_scoring, n) for n in (
-        "forest_probability", "forest_predict", "confusion_matrix", "accuracy")},
+        "forest_probability", "forest_predict", "confusion_matrix", "accuracy",
+        "probability_calibration")},
     "holdout_evaluation_job": jobs.holdout_evaluation_job,
     "satisfaction_enrichment_job": jobs.satisfaction_enrichment_job,
     "model_save_load": jobs.model_save_load,
