@@ -9,8 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm import (chunk_bpe, decontamination, language_id, perplexity, quality, sharding,
-                          token_store, url_rules)
+from churnkit.llm import (chunk_bpe, decontamination, language_id, ngram_join, perplexity, quality,
+                          sharding, token_store, url_rules)
 from churnkit.llm.sampling import fold
 from churnkit.session import checkpoint_root, new_work_dir
 from churnkit.sources.tables import table_path
@@ -80,6 +80,11 @@ def chunked_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents whose word 5-grams are similar by 75 % or more."""
+    return ngram_join.near_duplicates(_read(spark, data_dir, "documents"), size=5, percent=75)
+
+
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep or reject every document by base rules and perplexity."""
     return perplexity.judge_documents(_read(spark, data_dir, "documents"))
