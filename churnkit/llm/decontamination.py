@@ -15,6 +15,8 @@ that repeat in every respect get equal results.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnkit.session import reliable_checkpoint
+
 #: Benchmark windows up to this many are sent to all executors (some 150 bytes
 #: each); beyond it Spark joins them by shuffling.
 BROADCAST_WINDOWS = 200_000
@@ -53,6 +55,25 @@ def _by_rarest_word(windows: DataFrame, documents: DataFrame, text: str) -> Data
             .select("window", "items", "length", "rarest.word", "rarest.offset"))
 
 
+def _passages(documents: DataFrame, benchmark: DataFrame, window: int, item: str, item_text: str) -> DataFrame:
+    """(k, s, items, n_hit) for documents (key, text) that hold a window; s is the text's hash."""
+    windows = reliable_checkpoint(_by_rarest_word(benchmark_windows(benchmark, window, item, item_text), documents, "text"))
+    windows = F.broadcast(windows) if windows.count() <= BROADCAST_WINDOWS else windows
+    start = F.col("at") - F.col("offset")
+    hits = (documents.select("key", F.xxhash64("text").alias("same"), benchmark_words("text").alias("words"))
+            .select("key", "same", "words", F.posexplode("words").alias("at", "word"))
+            .join(windows, "word")
+            .filter((start >= 0) & (start + F.col("length") <= F.size("words")))
+            .filter(F.slice("words", start + 1, F.col("length")) == F.col("window"))
+            .select("key", "same", start.alias("start"), "length", "items"))
+    covered = F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1))
+    return (hits.groupBy("key", "same")
+            .agg(F.collect_set(F.struct("start", "length")).alias("spans"),
+                 F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
+            .select(F.col("key").alias("k"), F.col("same").alias("s"), "items",
+                    F.size(F.array_distinct(F.flatten(covered))).cast("long").alias("n_hit")))
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10,
                        key: str = "doc_id", text: str = "text", item: str = "item_id",
                        item_text: str = "text") -> DataFrame:
@@ -62,23 +83,16 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     window; ``items`` lists the items with occurring windows.
     """
     documents = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    windows = _by_rarest_word(benchmark_windows(benchmark, window, item, item_text), documents, "text").checkpoint()
-    windows = F.broadcast(windows) if windows.count() <= BROADCAST_WINDOWS else windows
-    same = F.xxhash64("text").alias("same")
-    start = F.col("at") - F.col("offset")
-    hits = (documents.select("key", same, benchmark_words("text").alias("words"))
-            .select("key", "same", "words", F.posexplode("words").alias("at", "word"))
-            .join(windows, "word")
-            .filter((start >= 0) & (start + F.col("length") <= F.size("words")))
-            .filter(F.slice("words", start + 1, F.col("length")) == F.col("window"))
-            .select("key", "same", start.alias("start"), "length", "items"))
-    covered = F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1))
-    found = (hits.groupBy("key", "same")
-             .agg(F.collect_set(F.struct("start", "length")).alias("spans"),
-                  F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
-             .select(F.col("key").alias("k"), F.col("same").alias("s"), "items",
-                     F.size(F.array_distinct(F.flatten(covered))).cast("long").alias("n_hit")))
-    counted = documents.select("key", same, F.size(benchmark_words("text")).cast("long").alias("n_words"))
+    found = _passages(documents, benchmark, window, item, item_text)
+    counted = documents.select("key", F.xxhash64("text").alias("same"), F.size(benchmark_words("text")).cast("long").alias("n_words"))
     return (counted.join(found, F.col("key").eqNullSafe(F.col("k")) & (F.col("same") == F.col("s")), "left")
             .select(F.col("key").alias(key), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("items", F.array().cast(found.schema["items"].dataType)).alias("items")))
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10, key: str = "doc_id",
+                      text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
+    """The documents that hold no benchmark window, with all their columns."""
+    plain = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    found = _passages(plain, benchmark, window, item, item_text)
+    return documents.join(found, documents[key].eqNullSafe(found["k"]) & (F.xxhash64(documents[text]) == found["s"]), "left_anti")

@@ -236,16 +236,10 @@ def _links(percent, frequent):
     return links
 
 
-def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
-    """(key, n_shingles, component_id) for every row.
-
-    Rows belong together if a chain of pairs with a similarity of ``percent`` or
-    more connects them; ``component_id`` is the smallest key among them.
-    """
-    spark = df.sparkSession
+def _components(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """(row, n_shingles, component) for documents (_row, text)."""
+    spark = docs.sparkSession
     ensure_package_on_workers(spark)
-    keyed = with_row_key(df.select(df[key].alias("key"), df[text].alias("text")), "key", "text")
-    docs = keyed.select("_row", "text")
     profile = new_work_dir(spark, "ngram-sets")
     docs.mapInArrow(_profile(size), "row long, n long, a long, b long").write.parquet(profile)
     profile = spark.read.parquet(profile)
@@ -274,9 +268,28 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", size
     joined = connected_components(links)
     of_first = (first.join(joined, first["first"] == joined["node"], "left")
                 .select("n", "a", "b", F.coalesce("component", "first").alias("component")))
-    rows = (profile.join(of_first, ["n", "a", "b"], "left")
+    return (profile.join(of_first, ["n", "a", "b"], "left")
             .select("row", F.col("n").alias("n_shingles"), F.coalesce("component", "row").alias("component")))
+
+
+def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
+    """(key, n_shingles, component_id) for every row.
+
+    Rows belong together if a chain of pairs with a similarity of ``percent`` or
+    more connects them; ``component_id`` is the smallest key among them.
+    """
+    keyed = with_row_key(df.select(df[key].alias("key"), df[text].alias("text")), "key", "text")
+    rows = _components(keyed.select("_row", "text"), size, percent)
     keys = keyed.select("_row", "key")
     return (rows.join(keys.withColumnRenamed("_row", "row"), "row")
             .join(keys.select(F.col("_row").alias("component"), F.col("key").alias("component_id")), "component")
             .select(F.col("key").alias(key), "n_shingles", "component_id"))
+
+
+def keep_first_of_groups(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5,
+                         percent: int = 75) -> DataFrame:
+    """The rows of ``df`` without near duplicates: of each group the one with the smallest key."""
+    keyed = with_row_key(df, key, text)
+    rows = _components(keyed.select("_row", F.col(text).alias("text")), size, percent)
+    later = rows.filter("row <> component").select(F.col("row").alias("_row"))
+    return keyed.join(later, "_row", "left_anti").select(*df.columns)

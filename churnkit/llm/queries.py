@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.llm import (chunk_bpe, decontamination, language_id, ngram_join, perplexity, quality,
-                          sharding, token_store, url_rules)
+                          sharding, suffix_dedup, token_store, url_rules)
 from churnkit.llm.sampling import fold
 from churnkit.session import checkpoint_root, new_work_dir
 from churnkit.sources.tables import table_path
@@ -80,6 +80,13 @@ def chunked_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every passage of 100 bytes or more that occurs earlier in the corpus."""
+    documents = _read(spark, data_dir, "documents").select("doc_id", "text")
+    return suffix_dedup.remove_repeats(documents, length=100).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents whose word 5-grams are similar by 75 % or more."""
     return ngram_join.near_duplicates(_read(spark, data_dir, "documents"), size=5, percent=75)

@@ -135,3 +135,16 @@ def shingle_hashes(words: Words, size: int):
         fits[tail[tail >= words.bounds[:-1]]] = False
     first = np.flatnonzero(fits[:n])
     return mix(h[first]), first
+
+
+class RollingHash:
+    """Hashes of any stretches of a byte array, each in constant time."""
+
+    def __init__(self, data: np.ndarray):
+        n = len(data)
+        self.sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(_SYMBOL[data] * powers(_BASE, n), out=self.sums[1:])
+        self.back = powers(_INVERSE, n + 1)
+
+    def of(self, start: np.ndarray, length) -> np.ndarray:
+        return mix((self.sums[start + length] - self.sums[start]) * self.back[start])
