@@ -183,9 +183,9 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     single = (windows.repartition("hash").sortWithinPartitions("hash", "row", "at")
               .mapInArrow(_repeated_windows, "row long, at long, windows int"))
     spans = (compared.filter("not open").select("row", "at", "windows").union(single)
-             .groupBy("row").agg(F.collect_list(F.struct("at", "windows")).alias("_spans")))
+             .groupBy(F.col("row").alias("_repeated")).agg(F.collect_list(F.struct("at", "windows")).alias("_spans")))
     others = [c for c in df.columns if c not in (text, "kept", "n_bytes", "n_removed", "n_spans")]
     fields = [df.schema[c] for c in others] + [T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")]
     fields.append(T.StructField("kept", T.BinaryType()))
-    return (docs.join(spans, docs["_row"] == spans["row"], "left").select(*others, text, "_spans")
+    return (docs.join(spans, docs["_row"] == spans["_repeated"], "left").select(*others, text, "_spans")
             .mapInArrow(_cut(length, [f.name for f in fields], whole_characters), T.StructType(fields)))
