@@ -7,20 +7,20 @@ meet only in groups that share one. A group is named by its first document;
 near copies share most n-grams and so meet in a few groups, not in one for each
 n-gram.
 
-In a group the sets are stored in a prefix tree. One depth-first walk counts the
-overlap with all other sets at once: what was counted down to a node holds for
+In a group the sets, now with their common n-grams first, are stored in a prefix
+tree. One depth-first walk counts the overlap with all other sets at once: what was counted down to a node holds for
 every set below it, and sets that cannot reach the overlap they need with what
 remains are left out below that node. Large groups are split into blocks that
 meet in pairs. Only links to the first member leave a group.
 
 Equal sets are joined once. A text with fewer words than an n-gram is one n-gram
 of all its words; without words, or null, it has an empty set and no links.
-N-grams are compared by 64-bit hashes.
+N-grams are compared by 64-bit hashes, of which 40 bits are sent to the groups.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnkit.llm.components import connected_components, with_row_key
@@ -86,8 +86,8 @@ def _place(h, of, frequent):
 
 
 def _prefixes(size, percent, frequent):
-    """The n-grams by which a text is found. ``need`` of them at least must be
-    shared with some other text, else no text can be similar enough."""
+    """The n-grams by which a text is found: as many as any similar text must
+    share at least one of, and one in twenty more (see ``_needed``)."""
     def prefixes(batches):
         for batch in batches:
             rows = batch.column(0).to_numpy()
@@ -95,22 +95,27 @@ def _prefixes(size, percent, frequent):
                 h, bounds, of = ngram_sets(piece, size)
                 n = np.diff(bounds)
                 length = np.minimum(n, n - -(-percent * n // 100) + 1 + n // 20)
-                need = 1 + percent * n // 100 // 20  # what a partner's shorter prefix must hold as well
                 order = _place(h, of, frequent.value)
                 taken = order[np.arange(len(h)) - bounds[of] < length[of]]
                 of = of[taken]
-                yield pa.RecordBatch.from_arrays([pa.array(h[taken].astype(np.int64)), pa.array(rows[piece.first + of]),
-                                                  pa.array(need[of].astype(np.int32))], names=["ngram", "row", "need"])
+                yield pa.RecordBatch.from_arrays([pa.array(h[taken].astype(np.int64)), pa.array(rows[piece.first + of])],
+                                                 names=["ngram", "row"])
     return prefixes
 
 
+def _needed(percent):
+    """How many n-grams of its prefix a set of n must share with others to be
+    similar to one: what the shorter prefix of the smallest such set guarantees."""
+    return 1 + F.floor(F.floor(F.col("n") * percent / 100) / 20)
+
+
 def _leaders(batches):
     """For rows sorted by (ngram, row): each row of a shared n-gram with the first one."""
     last, leader, held = None, None, None
     for batch in batches:
-        ngram, row, need = (c.to_numpy() for c in batch.columns)
+        ngram, row = (c.to_numpy() for c in batch.columns)
         if held is not None:
-            ngram, row, need = (np.concatenate([[x], y]) for x, y in zip(held, (ngram, row, need), strict=True))
+            ngram, row = np.r_[held[0], ngram], np.r_[held[1], row]
         first = np.r_[True, ngram[1:] != ngram[:-1]]
         if ngram[0] == last:  # goes on from the batch before
             first[0] = False
@@ -119,10 +124,20 @@ def _leaders(batches):
         shared = ~first
         shared[:-1] |= ~first[1:]
         # the last row is decided with the next batch, unless it has company already
-        held = None if shared[-1] else (ngram[-1], row[-1], need[-1])
+        held = None if shared[-1] else (ngram[-1], row[-1])
         last, leader = (None, None) if held is not None else (ngram[-1], lead[-1])
-        yield pa.RecordBatch.from_arrays([pa.array(row[shared]), pa.array(lead[shared]), pa.array(need[shared])],
-                                         names=["row", "leader", "need"])
+        yield pa.RecordBatch.from_arrays([pa.array(row[shared]), pa.array(lead[shared])], names=["row", "leader"])
+
+
+def _pack(h):
+    """The upper five bytes of each hash: enough to tell the n-grams of a group apart."""
+    return h.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
+
+
+def _unpack(data):
+    h = np.zeros((len(data) // 5, 8), np.uint8)
+    h[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return h.view("<u8").ravel()
 
 
 def _spread_sets(size):
@@ -134,7 +149,7 @@ def _spread_sets(size):
                 h, bounds, _ = ngram_sets(piece, size)
                 rows, out = batch.column(0).slice(piece.first, len(piece)).to_pylist(), []
                 for i, mine in enumerate(groups.slice(piece.first, len(piece)).to_pylist()):
-                    data = h[bounds[i]:bounds[i + 1]].tobytes()
+                    data = _pack(h[bounds[i]:bounds[i + 1]])
                     for g in mine:
                         own = int(mix(np.array([rows[i]], np.int64).astype(np.uint64))[0] % np.uint64(g["blocks"]))
                         out += [(g["leader"], min(own, j) * g["blocks"] + max(own, j), rows[i], own, data) for j in range(g["blocks"])]
@@ -155,20 +170,20 @@ def _set_batch(rows):
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=_SET_COLUMNS)
 
 
-def similar_sets(sets: list, percent: int, frequent=(np.zeros(0, np.uint64), np.zeros(0, np.int64)), cells: int = 1 << 24):
+def similar_sets(sets: list, percent: int, cells: int = 1 << 24):
     """Pairs (i, j), i < j, whose Jaccard similarity is ``percent`` or more.
 
     ``cells`` bounds the memory of a walk: sets beyond it are compared in turns.
     """
     sizes = np.array([len(s) for s in sets])
     of = np.repeat(np.arange(len(sets)), sizes)
-    h = np.concatenate(sets)
-    h = h[_place(h, of, frequent)]
-    names, token, often = np.unique(h, return_inverse=True, return_counts=True)
+    names, token, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = np.flatnonzero(often > 1)
     number = np.full(len(names), len(shared))
-    number[shared] = np.arange(len(shared))
-    bounds, token = np.concatenate([[0], np.cumsum(sizes)]), number[token]
+    number[shared[np.argsort(-often[shared], kind="stable")]] = np.arange(len(shared))
+    token = number[token]
+    token = token[np.lexsort((token, of))]  # common n-grams first: the tree branches late
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
     paths = [token[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
     tree = sorted(range(len(sets)), key=lambda i: paths[i].astype(">i4").tobytes())
     most, found = int(sizes.max(initial=0)), []
@@ -203,7 +218,7 @@ def similar_sets(sets: list, percent: int, frequent=(np.zeros(0, np.uint64), np.
     return found
 
 
-def _links(percent, frequent):
+def _links(percent):
     """Links within each group, as pairs with the first member of what they join."""
     def join(rows):
         root = list(range(len(rows)))
@@ -214,7 +229,7 @@ def _links(percent, frequent):
             return i
 
         rows.sort(key=lambda r: r[0])
-        for i, j in similar_sets([np.frombuffer(r[1], np.uint64) for r in rows], percent, frequent.value):
+        for i, j in similar_sets([_unpack(r[1]) for r in rows], percent):
             i, j = find(i), find(j)
             root[max(i, j)] = min(i, j)
         return [(rows[i][0], rows[find(i)][0]) for i in range(len(rows)) if find(i) != i]
@@ -236,6 +251,24 @@ def _links(percent, frequent):
     return links
 
 
+def _meetings(docs: DataFrame, first: DataFrame, size: int, percent: int, frequent) -> DataFrame:
+    """(row, groups) for the rows that may be similar to another one: the groups
+    in which they meet and into how many blocks each is split."""
+    met = (docs.mapInArrow(_prefixes(size, percent, frequent), "ngram long, row long")
+           .repartition("ngram").sortWithinPartitions("ngram", "row")
+           .mapInArrow(_leaders, "row long, leader long")
+           .groupBy("row", "leader").agg(F.count("*").alias("shared")))
+    met = reliable_checkpoint(met.join(first.select(F.col("first").alias("row"), "n"), "row"))
+    able = met.groupBy("row").agg(F.sum("shared").alias("shared"), F.first("n").alias("n")).filter(F.col("shared") >= _needed(percent)).select("row")
+    by_size = Window.partitionBy("leader").orderBy("n", "row")
+    near = ((100 * F.lag("n").over(by_size) >= percent * F.col("n"))
+            | (100 * F.col("n") >= percent * F.lead("n").over(by_size)))
+    met = (met.join(able, "row").select("row", "leader", "n", F.coalesce(near, F.lit(False)).alias("near"))
+           .filter("near"))  # others are too short or too long for everyone they meet
+    blocks = met.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    return met.join(blocks, "leader").groupBy("row").agg(F.collect_list(F.struct("leader", "blocks")).alias("groups"))
+
+
 def _components(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """(row, n_shingles, component) for documents (_row, text)."""
     spark = docs.sparkSession
@@ -251,20 +284,11 @@ def _components(docs: DataFrame, size: int, percent: int) -> DataFrame:
     by_hash = np.argsort(ngrams)
     frequent = spark.sparkContext.broadcast((ngrams[by_hash], counts["n"].to_numpy().astype(np.int64)[by_hash]))
 
-    met = (docs.mapInArrow(_prefixes(size, percent, frequent), "ngram long, row long, need int")
-           .repartition("ngram").sortWithinPartitions("ngram", "row")
-           .mapInArrow(_leaders, "row long, leader long, need int")
-           .groupBy("row", "leader").agg(F.count("*").alias("n"), F.first("need").alias("need")))
-    met = reliable_checkpoint(met.join(first.select(F.col("first").alias("row")), "row", "left_semi"))
-    able = met.groupBy("row").agg((F.sum("n") >= F.first("need")).alias("able")).filter("able").select("row")
-    met = met.join(able, "row").select("row", "leader")
-    blocks = (met.groupBy("leader").agg(F.count("*").alias("n")).filter("n > 1")
-              .select("leader", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    groups = met.join(blocks, "leader").groupBy("row").agg(F.collect_list(F.struct("leader", "blocks")).alias("groups"))
+    groups = _meetings(docs, first, size, percent, frequent)
     links = (docs.join(groups, docs["_row"] == groups["row"]).select("_row", "text", "groups")
              .mapInArrow(_spread_sets(size), "leader long, pair long, row long, side int, ngrams binary")
              .repartition("leader", "pair").sortWithinPartitions("leader", "pair")
-             .mapInArrow(_links(percent, frequent), "a long, b long"))
+             .mapInArrow(_links(percent), "a long, b long"))
     joined = connected_components(links)
     of_first = (first.join(joined, first["first"] == joined["node"], "left")
                 .select("n", "a", "b", F.coalesce("component", "first").alias("component")))
