@@ -259,11 +259,16 @@ def _meetings(docs: DataFrame, first: DataFrame, size: int, percent: int, freque
            .mapInArrow(_leaders, "row long, leader long")
            .groupBy("row", "leader").agg(F.count("*").alias("shared")))
     met = reliable_checkpoint(met.join(first.select(F.col("first").alias("row"), "n"), "row"))
-    able = met.groupBy("row").agg(F.sum("shared").alias("shared"), F.first("n").alias("n")).filter(F.col("shared") >= _needed(percent)).select("row")
+    able = (met.groupBy("row").agg(F.sum("shared").alias("shared"), F.first("n").alias("n"), F.min("leader").alias("lead"))
+            .filter(F.col("shared") >= _needed(percent)))
+    # A group joins the first group of its leader, so near copies meet once and not in many groups.
+    met = (met.join(able.select("row"), "row")
+           .join(able.select(F.col("row").alias("leader"), "lead"), "leader", "left")
+           .select("row", "n", F.coalesce("lead", "leader").alias("leader")).distinct())
     by_size = Window.partitionBy("leader").orderBy("n", "row")
     near = ((100 * F.lag("n").over(by_size) >= percent * F.col("n"))
             | (100 * F.col("n") >= percent * F.lead("n").over(by_size)))
-    met = (met.join(able, "row").select("row", "leader", "n", F.coalesce(near, F.lit(False)).alias("near"))
+    met = (met.select("row", "leader", "n", F.coalesce(near, F.lit(False)).alias("near"))
            .filter("near"))  # others are too short or too long for everyone they meet
     blocks = met.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     return met.join(blocks, "leader").groupBy("row").agg(F.collect_list(F.struct("leader", "blocks")).alias("groups"))

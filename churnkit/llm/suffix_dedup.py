@@ -10,7 +10,8 @@ those: a few for each hundred bytes. The suffixes are dealt to tasks by sampled
 splitters on their leading bytes, sorted there and compared with their
 neighbours. A suffix with unique leading bytes has no repeat. Where the whole
 stretch of windows that share a suffix occurs again, all but the first go. Where
-only part of it does, its single windows are sorted and compared the same way.
+only part of it does, its single windows are compared among all that share the
+suffix.
 A group of neighbours that reaches the end of a task or batch is treated as if it
 went on, which is right at either side.
 
@@ -29,6 +30,9 @@ from churnkit.llm.text import RollingHash, text_slices
 from churnkit.session import ensure_package_on_workers, new_work_dir
 
 LEAD = 24
+#: Stretches that share a suffix are compared in one task up to this many; the
+#: windows of larger groups are dealt out one by one.
+TOGETHER = 10_000
 
 
 def _smallest(values, width):
@@ -95,37 +99,72 @@ def _compare_neighbours(batches):
         undecided = ~repeat & kinds[group]
         keep = repeat | undecided
         before = lead[-1], whole[-1]
-        yield pa.RecordBatch.from_arrays([pa.array(row[keep]), pa.array(at[keep]), pa.array(windows[keep]),
-                                          pa.array(undecided[keep])], names=["row", "at", "windows", "open"])
+        yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in (lead, row, at, windows, undecided)],
+                                         names=["lead", "row", "at", "windows", "open"])
 
 
-def _list_windows(length):
-    """Single windows of the stretches in the third column."""
-    def windows(batches):
+def _list_stretches(length):
+    """(key, row, at, windows, bytes) of the stretches in the last column. The
+    windows of ``large`` groups are rows of their own, named by their hash."""
+    def stretches(batches):
         for batch in batches:
             rows, spans = batch.column(0).to_numpy(), batch.column(2)
             for piece in text_slices(batch.column(1)):
                 mine = spans.slice(piece.first, len(piece))
-                flat, count = mine.flatten(), mine.value_lengths().to_numpy()
-                at, n = flat.field(0).to_numpy(), flat.field(1).to_numpy()
-                of = np.repeat(np.repeat(np.arange(len(piece)), count), n)
-                at = np.repeat(at - np.cumsum(n) + n, n) + np.arange(int(n.sum()))
-                h = RollingHash(piece.data).of(at + piece.offsets[of], length)
-                yield pa.RecordBatch.from_arrays([pa.array(h.astype(np.int64)), pa.array(rows[piece.first + of]), pa.array(at)],
-                                                 names=["hash", "row", "at"])
-    return windows
-
-
-def _repeated_windows(batches):
-    """Of rows sorted by (hash, row, at): all but the first of each hash."""
-    before = None
-    for batch in batches:
-        h, row, at = (c.to_numpy() for c in batch.columns)
-        if len(h):
-            repeat = np.r_[before is not None and h[0] == before, h[1:] == h[:-1]]
-            before = h[-1]
-            yield pa.RecordBatch.from_arrays([pa.array(row[repeat]), pa.array(at[repeat]),
-                                              pa.array(np.ones(int(repeat.sum()), np.int32))], names=["row", "at", "windows"])
+                flat, count = mine.flatten(), mine.value_lengths().fill_null(0).to_numpy()
+                lead, at, n, large = (flat.field(i).to_numpy(False) for i in range(4))
+                of = np.repeat(np.arange(len(piece)), count)
+                start = at + piece.offsets[of]
+                raw, small = piece.data.tobytes(), np.flatnonzero(~large)
+                texts = [raw[a:b] for a, b in zip(start[small].tolist(), (start + n + length - 1)[small].tolist(), strict=True)]
+                yield _stretch_batch(lead[small], rows[piece.first + of[small]], at[small], n[small], texts)
+                big = np.flatnonzero(large)
+                if len(big):
+                    each = np.repeat(big, n[big])
+                    step = np.arange(len(each)) - np.repeat(np.cumsum(n[big]) - n[big], n[big])
+                    h = RollingHash(piece.data).of(start[each] + step, length).astype(np.int64)
+                    yield _stretch_batch(h, rows[piece.first + of[each]], at[each] + step, np.ones(len(each), np.int32), [None] * len(each))
+    return stretches
+
+
+def _stretch_batch(key, row, at, windows, texts):
+    return pa.RecordBatch.from_arrays([pa.array(key), pa.array(row), pa.array(at), pa.array(windows, pa.int32()),
+                                       pa.array(texts, pa.binary())], names=["key", "row", "at", "windows", "bytes"])
+
+
+def _repeated_windows(length, at_once=20_000):
+    """Of rows sorted by key: all windows but the first of each content."""
+    def compare(table):
+        key, row, at, n = (table.column(i).to_numpy() for i in range(4))
+        size = np.where(table.column(4).is_valid().to_numpy(), n + length - 1, 0)
+        data = np.frombuffer(b"".join(x for x in table.column(4).to_pylist() if x), np.uint8)
+        of = np.repeat(np.arange(len(n)), n)
+        step = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
+        h, inside = key[of].astype(np.uint64), size[of] > 0
+        if len(data):
+            begin = np.cumsum(size) - size
+            h[inside] = RollingHash(data).of((begin[of] + step)[inside], length)
+        at = at[of] + step
+        order = np.lexsort((at, row[of], h))
+        h, of, at = h[order], of[order], at[order]
+        repeat = np.r_[False, h[1:] == h[:-1]]
+        return pa.RecordBatch.from_arrays([pa.array(row[of[repeat]]), pa.array(at[repeat]),
+                                           pa.array(np.ones(int(repeat.sum()), np.int32))], names=["row", "at", "windows"])
+
+    def repeated(batches):
+        held = []
+        for batch in batches:
+            if not len(batch):
+                continue
+            held.append(batch)
+            key = batch.column(0).to_numpy()
+            if sum(map(len, held)) >= at_once and key[0] != key[-1]:
+                cut = int(np.flatnonzero(key != key[-1])[-1]) + 1
+                yield compare(pa.Table.from_batches([*held[:-1], batch.slice(0, cut)]))
+                held = [batch.slice(cut)]
+        if held:
+            yield compare(pa.Table.from_batches(held))
+    return repeated
 
 
 def _cut(length, names, whole_characters):
@@ -169,19 +208,24 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     spark = df.sparkSession
     ensure_package_on_workers(spark)
     docs = with_row_key(df, key, text)
-    texts = docs.select("_row", F.col(text).alias("_text"))
-    listed, compared = new_work_dir(spark, "suffixes"), new_work_dir(spark, "suffix-matches")
-    texts.mapInArrow(_list_suffixes(length), "lead long, whole long, row long, at long, windows int").write.parquet(listed)
-    order = ["lead", "whole", "row", "at"]
+    compared = new_work_dir(spark, "suffix-matches")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (spark.read.parquet(listed).repartitionByRange(parts, "lead", "whole").sortWithinPartitions(*order)
-     .mapInArrow(_compare_neighbours, "row long, at long, windows int, open boolean").write.parquet(compared))
+    (docs.select("_row", text)
+     .mapInArrow(_list_suffixes(length), "lead long, whole long, row long, at long, windows int")
+     .repartitionByRange(parts, "lead", "whole").sortWithinPartitions("lead", "whole", "row", "at")
+     .mapInArrow(_compare_neighbours, "lead long, row long, at long, windows int, open boolean").write.parquet(compared))
     compared = spark.read.parquet(compared)
-    stretches = compared.filter("open").groupBy("row").agg(F.collect_list(F.struct("at", "windows")).alias("spans"))
-    windows = (texts.join(stretches, texts["_row"] == stretches["row"]).select("_row", "_text", "spans")
-               .mapInArrow(_list_windows(length), "hash long, row long, at long"))
-    single = (windows.repartition("hash").sortWithinPartitions("hash", "row", "at")
-              .mapInArrow(_repeated_windows, "row long, at long, windows int"))
+    open_ones = compared.filter("open")
+    large = open_ones.groupBy("lead").count().filter(F.col("count") > TOGETHER).select("lead", F.lit(True).alias("large"))
+    stretches = (open_ones.join(F.broadcast(large), "lead", "left")  # at most one in TOGETHER stretches
+                 .groupBy(F.col("row").alias("_open")).agg(F.collect_list(F.struct(
+                     "lead", "at", "windows", F.coalesce("large", F.lit(False)).alias("large"))).alias("_stretches")))
+    # Both joins read the same columns of all documents, so the texts are shuffled once.
+    windows = (docs.join(stretches, docs["_row"] == stretches["_open"], "left")
+               .select("_row", text, "_stretches", *[c for c in df.columns if c != text])
+               .mapInArrow(_list_stretches(length), "key long, row long, at long, windows int, bytes binary"))
+    single = (windows.repartition("key").sortWithinPartitions("key")
+              .mapInArrow(_repeated_windows(length), "row long, at long, windows int"))
     spans = (compared.filter("not open").select("row", "at", "windows").union(single)
              .groupBy(F.col("row").alias("_repeated")).agg(F.collect_list(F.struct("at", "windows")).alias("_spans")))
     others = [c for c in df.columns if c not in (text, "kept", "n_bytes", "n_removed", "n_spans")]

@@ -112,3 +112,10 @@ def test_shards_are_contiguous_and_balanced(spark):
 @pytest.mark.parametrize("operator", [near_duplicates, remove_repeats, lambda df: assign_shards(df, 3)])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_repeated_passages_in_large_groups(spark, monkeypatch):
+    monkeypatch.setattr("churnkit.llm.suffix_dedup.TOGETHER", 2)
+    rows = documents()
+    got = {r.doc_id: bytes(r.kept) for r in remove_repeats(frame(spark, rows)).collect()}
+    assert got == {i: kept for i, (_, _, _, kept) in repeats(rows, 100).items()}
