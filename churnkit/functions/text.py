@@ -12,7 +12,7 @@ from churnkit.schema import NULL_TOKENS
 # A value is numeric text when, trimmed of spaces, it matches this pattern
 # (optional sign; digits with an optional point and fraction, or a point and
 # digits) and lies strictly inside the 32-bit integer range widened by one.
-NUMERIC_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+NUMERIC_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 NUMERIC_LOWER_EXCLUSIVE = -2147483649.0
 NUMERIC_UPPER_EXCLUSIVE = 2147483648.0
 

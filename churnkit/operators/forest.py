@@ -3,31 +3,27 @@
 A forest is a table with one row per node: tree_id, node_id, feature (NULL at
 a leaf), threshold, left_child, right_child, n0 and n1 (class counts). A row
 goes left when its feature value is <= threshold; NULL and NaN go right. A
-split node without a usable test (NULL feature, NULL or NaN threshold) sends
-every row right. A leaf gives n1 / (n0 + n1), and the forest's probability
-is the mean over trees.
+NULL or NaN threshold sends every row right, as a threshold of minus infinity
+does; a split node without a feature tests nothing and sends every row right.
+A leaf gives n1 / (n0 + n1), and the forest's probability is the mean over trees.
 
-The node table is model state of bounded size (checked on load); it is
-compiled into one JVM expression per tree for scoring, so probabilities are
-computed inside whole-stage code generation with no Python in the path.
+The node table is model state: it is held as arrays by every scoring task, which
+walks all rows of a batch down each tree together, whatever the forest's size.
 """
 
 import os
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnkit.session import ensure_package_on_workers
+
 # Feature index of a split node that sends every row to its right child.
 ALWAYS_RIGHT = -2
 
-# Largest node table loaded into a scoring or explaining stage.
-MAX_FOREST_NODES = 2_000_000
-# Forests up to this many nodes are scored with compiled CASE expressions;
-# larger ones use the vectorized kernel of churnkit.operators.shap.
-MAX_EXPRESSION_NODES = 20_000
-
 NODE_SCHEMA = ("tree_id int, node_id int, feature string, threshold double, "
                "left_child int, right_child int, n0 double, n1 double")
 
@@ -60,15 +56,14 @@ class Forest:
         return sum(len(t.feature) for t in self.trees)
 
 
-def load_forest(nodes: DataFrame, feature_names, max_nodes=MAX_FOREST_NODES) -> Forest:
-    """Collect a node table into a ``Forest`` after checking its size.
+def load_forest(nodes: DataFrame, feature_names, max_nodes=None) -> Forest:
+    """Collect a node table into a ``Forest``; with ``max_nodes``, refuse larger ones.
 
     Repeated rows for one (tree_id, node_id) are copies and count once.
     Features not in ``feature_names`` raise an error.
     """
     nodes = nodes.dropDuplicates(["tree_id", "node_id"])
-    n = nodes.count()
-    if n > max_nodes:
+    if max_nodes is not None and (n := nodes.count()) > max_nodes:
         raise ValueError(f"forest has {n} nodes; the limit is {max_nodes}")
     rows = nodes.select("tree_id", "node_id", "feature", "threshold", "left_child",
                         "right_child", "n0", "n1").collect()
@@ -90,13 +85,13 @@ def load_forest(nodes: DataFrame, feature_names, max_nodes=MAX_FOREST_NODES) ->
             i = r["node_id"]
             if r["left_child"] is not None and r["left_child"] >= 0:
                 t = r["threshold"]
-                if r["feature"] is None or t is None or t != t:
+                if r["feature"] is None:
                     feat[i] = ALWAYS_RIGHT
                 elif r["feature"] not in index:
                     raise ValueError(f"forest tests unknown feature {r['feature']!r}")
                 else:
                     feat[i] = index[r["feature"]]
-                    thr[i] = float(t)
+                    thr[i] = -np.inf if t is None or t != t else float(t)
                 left[i] = r["left_child"]
                 right[i] = r["right_child"]
             n0[i] = float(r["n0"])
@@ -105,27 +100,23 @@ def load_forest(nodes: DataFrame, feature_names, max_nodes=MAX_FOREST_NODES) ->
     return forest
 
 
-def _tree_expression(tree: Tree, names, node=0) -> Column:
-    if tree.feature[node] == ALWAYS_RIGHT:
-        return _tree_expression(tree, names, int(tree.right[node]))
-    if tree.feature[node] < 0:
-        return F.lit(tree.leaf_value(node))
-    col = F.col(f"`{names[tree.feature[node]]}`")
-    return F.when(col <= F.lit(float(tree.threshold[node])),
-                  _tree_expression(tree, names, int(tree.left[node]))
-                  ).otherwise(_tree_expression(tree, names, int(tree.right[node])))
-
-
-def probability_expression(forest: Forest) -> Column:
-    """Class-1 probability as one JVM expression: the sum of the trees' leaf
-    values in tree order, divided by the number of trees."""
-    if forest.node_count > MAX_EXPRESSION_NODES:
-        raise ValueError("forest too large to compile; use the explaining kernel")
-    total = None
-    for t in forest.trees:
-        e = _tree_expression(t, forest.feature_names)
-        total = e if total is None else total + e
-    return total / F.lit(float(len(forest.trees)))
+def forest_probabilities(forest: Forest, rows: np.ndarray) -> np.ndarray:
+    """Class-1 probability of each row (NaN = missing): the trees' leaf values
+    summed in tree order, divided by the number of trees."""
+    total = np.zeros(len(rows))
+    for tree in forest.trees:
+        cover = tree.n0 + tree.n1
+        value = np.divide(tree.n1, cover, out=np.zeros(len(cover)), where=cover > 0)
+        node = np.zeros(len(rows), np.int64)
+        moving = np.arange(len(rows))
+        while len(moving):
+            at = node[moving]
+            moving, at = moving[tree.feature[at] != -1], at[tree.feature[at] != -1]
+            feature = tree.feature[at]
+            left = (rows[moving, np.maximum(feature, 0)] <= tree.threshold[at]) & (feature != ALWAYS_RIGHT)
+            node[moving] = np.where(left, tree.left[at], tree.right[at])
+        total += value[node]
+    return total / float(len(forest.trees))
 
 
 def prediction_from_probability(prob: Column) -> Column:
@@ -135,8 +126,16 @@ def prediction_from_probability(prob: Column) -> Column:
 
 def score_with_forest(df: DataFrame, forest: Forest, probability="Probability",
                       prediction="Prediction") -> DataFrame:
-    """Append Probability and Prediction computed from a compiled forest."""
-    out = df.withColumn(probability, probability_expression(forest))
+    """Append Probability and Prediction, computed in Arrow batches."""
+    ensure_package_on_workers(df.sparkSession)
+    shared = df.sparkSession.sparkContext.broadcast(forest)
+
+    @F.pandas_udf("double")
+    def score(features: pd.DataFrame) -> pd.Series:
+        return pd.Series(forest_probabilities(shared.value, features.to_numpy(np.float64, na_value=np.nan)))
+
+    features = F.struct(*[F.col(f"`{n}`").cast("double").alias(f"f{i}") for i, n in enumerate(forest.feature_names)])
+    out = df.withColumn(probability, score(features))
     return out.withColumn(prediction, prediction_from_probability(F.col(probability)))
 
 

@@ -41,6 +41,21 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def load_in_new_session(path: str, spark: SparkSession):
+    """A saved ``PipelineModel`` loaded by a session of its own, and that session.
+
+    Loading uses the active session, which becomes the new one for that time.
+    """
+    from pyspark.ml import PipelineModel
+
+    session = spark.newSession()
+    session.createDataFrame([(1,)], "one int")  # makes this session the active one
+    try:
+        return PipelineModel.load(path), session
+    finally:
+        spark.createDataFrame([(1,)], "one int")
+
+
 _SHIPPED = set()
 
 

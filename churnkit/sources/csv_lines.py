@@ -20,10 +20,10 @@ BYTE_ORDER_MARK = "\ufeff"
 _EMPTY_SENTINEL = "\u0001\u0002empty"
 _CORRUPT = "__corrupt"
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-DECIMAL_EXP_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-CUSTOMER_ID_PATTERN = r"^[0-9]{1,18}$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+DECIMAL_EXP_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+CUSTOMER_ID_PATTERN = r"^[0-9]{1,18}\z"
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:

@@ -26,4 +26,4 @@ def test_scoring_keeps_python_to_the_kernel(spark, small_dir):
     assert plan.count("MapInArrow") == 1
     assert "CartesianProduct" not in plan
     prob = _plan(forest_scoring.forest_probability(spark, small_dir))
-    assert "MapInArrow" not in prob and "Python" not in prob
+    assert prob.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in prob
