@@ -212,7 +212,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (docs.select("_row", text)
      .mapInArrow(_list_suffixes(length), "lead long, whole long, row long, at long, windows int")
-     .repartitionByRange(parts, "lead", "whole").sortWithinPartitions("lead", "whole", "row", "at")
+     .repartitionByRange(parts, "lead", "whole", "row", "at").sortWithinPartitions("lead", "whole", "row", "at")
      .mapInArrow(_compare_neighbours, "lead long, row long, at long, windows int, open boolean").write.parquet(compared))
     compared = spark.read.parquet(compared)
     open_ones = compared.filter("open")
