@@ -15,6 +15,8 @@ Null and empty texts have no ids and decode to an empty text. Ids equal those of
 padding, the decoded text that of ``decode(ids, skip_special_tokens=False)``.
 """
 
+import os
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,6 +41,8 @@ class ChunkEncoder:
     """Encodes slices of texts with one tokenizer, remembering chunks."""
 
     def __init__(self, tokenizer_json: str):
+        # Every core runs a task already; the tokenizer's own threads would compete with them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
