@@ -16,6 +16,7 @@ padding, the decoded text that of ``decode(ids, skip_special_tokens=False)``.
 """
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +39,11 @@ def read_tokenizer(path: str) -> str:
 
 
 class ChunkEncoder:
-    """Encodes slices of texts with one tokenizer, remembering chunks."""
+    """Encodes slices of texts with one tokenizer, remembering chunks.
 
-    def __init__(self, tokenizer_json: str):
+    Decoded texts are made only if ``decode`` is set."""
+
+    def __init__(self, tokenizer_json: str, decode: bool = True):
         # Every core runs a task already; the tokenizer's own threads would compete with them.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -48,7 +51,7 @@ class ChunkEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.decoder_joins_by_space = self._joins_by_space()
-        self.joins = {}
+        self.decodes, self.joins = decode, {}
         self._forget()
 
     def _forget(self):
@@ -74,7 +77,7 @@ class ChunkEncoder:
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         first = len(self.decoded)
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter((i for ids in encoded for i in ids), np.int32, int(lengths.sum()))
+        flat = np.fromiter(chain.from_iterable(encoded), np.int32, int(lengths.sum()))
         while self.used + len(flat) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         while first + len(texts) > len(self.begin):
@@ -84,7 +87,7 @@ class ChunkEncoder:
         self.length[first:first + len(texts)] = lengths
         self.begin[first:first + len(texts)] = self.used + np.cumsum(lengths) - lengths
         self.used += len(flat)
-        if self.decoder_joins_by_space:
+        if self.decodes and self.decoder_joins_by_space:
             self.decoded.extend(x.encode() for x in
                                 self.tokenizer.decode_batch(encoded, skip_special_tokens=False))
         else:
@@ -112,14 +115,14 @@ class ChunkEncoder:
             agree[n] = self.joins[k]
         return left[~agree[which]]
 
-    def encode_slice(self, piece, decode=True):
+    def encode_slice(self, piece):
         """(ids of all texts, per-text bounds in them, decoded texts or None)."""
         words = find_words(piece, lower=False)
         raw = piece.data.tobytes()
         bad = self._bad_joins(piece.data, words)
         edges = piece.offsets.tolist()
-        if len(bad) or not self.decoder_joins_by_space and decode:
-            return self._whole(raw, edges, decode)
+        if len(bad) or not self.decoder_joins_by_space and self.decodes:
+            return self._whole(raw, edges)
         hashes, example, which = np.unique(words.hash, return_index=True, return_inverse=True)
         if len(self.decoded) > REMEMBERED_CHUNKS:
             self._forget()
@@ -135,7 +138,7 @@ class ChunkEncoder:
         total = np.concatenate([[0], np.cumsum(length)])
         ids = self.ids[np.repeat(self.begin[chunk] - total[:-1], length) + np.arange(total[-1])]
         texts = None
-        if decode:
+        if self.decodes:
             b = words.bounds
             if not length.all():  # a chunk without ids adds no text and no space
                 b = np.concatenate([[0], np.cumsum(length > 0)])[b]
@@ -144,20 +147,20 @@ class ChunkEncoder:
             texts = [b" ".join(parts[i:j]) for i, j in zip(b[:-1], b[1:], strict=True)]
         return ids, total[words.bounds], texts
 
-    def _whole(self, raw, edges, decode):
+    def _whole(self, raw, edges):
         """Repair by joining all chunks of a text: nothing is left to disagree."""
         encoded = [self.encode(raw[a:b].decode()) for a, b in zip(edges[:-1], edges[1:], strict=True)]
         bounds = np.concatenate([[0], np.cumsum([len(e) for e in encoded])]).astype(np.int64)
-        flat = np.fromiter((i for e in encoded for i in e), np.int32, int(bounds[-1]))
-        return flat, bounds, [self.decode(e).encode() for e in encoded] if decode else None
+        flat = np.fromiter(chain.from_iterable(encoded), np.int32, int(bounds[-1]))
+        return flat, bounds, [self.decode(e).encode() for e in encoded] if self.decodes else None
 
 
-def chunk_encoder(tokenizer_json: str) -> ChunkEncoder:
+def chunk_encoder(tokenizer_json: str, decode: bool = True) -> ChunkEncoder:
     """The worker's encoder for this tokenizer; tasks of one worker share it."""
-    key = hash(tokenizer_json)
+    key = hash(tokenizer_json), decode
     if key not in _encoders:
         _encoders.clear()
-        _encoders[key] = ChunkEncoder(tokenizer_json)
+        _encoders[key] = ChunkEncoder(tokenizer_json, decode)
     return _encoders[key]
 
 
@@ -175,10 +178,10 @@ def encode_texts(df: DataFrame, tokenizer_path: str, text: str = "text",
     names = [f.name for f in fields]
 
     def encode(batches):
-        encoder = chunk_encoder(tokenizer.value)
+        encoder = chunk_encoder(tokenizer.value, bool(decoded))
         for batch in batches:
             for piece in text_slices(batch.column(len(others))):
-                flat, bounds, texts = encoder.encode_slice(piece, bool(decoded))
+                flat, bounds, texts = encoder.encode_slice(piece)
                 columns = [batch.column(i).slice(piece.first, len(piece)) for i in range(len(others))]
                 columns.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat)))
                 if decoded:

@@ -39,11 +39,11 @@ def _tokens(df, tokenizer_path, key, text, end_id):
     tokenizer = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def encode(batches):
-        encoder = chunk_encoder(tokenizer.value)
+        encoder = chunk_encoder(tokenizer.value, decode=False)
         width = "<u2" if encoder.tokenizer.get_vocab_size() <= 1 << 16 and end_id < 1 << 16 else "<u4"
         for batch in batches:
             for piece in text_slices(batch.column(1)):
-                ids, bounds, _ = encoder.encode_slice(piece, decode=False)
+                ids, bounds, _ = encoder.encode_slice(piece)
                 ids = np.insert(ids, bounds[1:], end_id).astype(width)
                 bounds = bounds + np.arange(len(bounds))
                 data = pa.Array.from_buffers(pa.binary(), len(piece), [
