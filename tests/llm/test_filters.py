@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from churnkit.llm import language_id, quality
 from churnkit.llm.decontamination import drop_contaminated, find_contamination
-from churnkit.llm.perplexity import STATISTICS, judge_documents
+from churnkit.llm.perplexity import STATISTICS, judge_documents, learn_sequences, word_sequences
 from churnkit.llm.queries import URL_RULES
 from churnkit.llm.url_rules import judge_urls, mine_url_rules
 from tests.llm.made_up import documents, frame, sentence
@@ -95,6 +95,22 @@ def test_base_rules_and_perplexity(spark):
     assert sum(r.kept for r in plain) > 0.9 * len(plain)
 
 
+def test_perplexity_knows_which_words_follow(spark):
+    rng = random.Random(6)
+    # Made up: phrases of long words in a fixed order, and one text with the same words in any order.
+    phrases = [[f"{w}{i}ening" for w in ("river", "stone", "lamp", "cloud", "paper")] for i in range(30)]
+    texts = [" ".join(w for p in rng.sample(phrases, 12) for w in p) for _ in range(200)]
+    mixed = texts[0].split()
+    rng.shuffle(mixed)
+    df = frame(spark, [*enumerate(texts), (1000, " ".join(mixed))]).withColumn("lang", F.lit("en"))
+    got = {r.doc_id: r for r in judge_documents(df).collect()}
+    assert not got[1000].kept and not got[1000].base_failed
+    assert all(got[i].kept for i in range(200))
+    sequences = word_sequences(df.select(F.xxhash64("text").alias("id"), "lang", "text"), lambda stats: stats["n_words"] < 10)
+    sums = learn_sequences(sequences).groupBy("a", "b").agg(F.sum("p0").alias("p0"), F.sum("p1").alias("p1")).collect()
+    assert all(0 < p <= 1 + 1e-9 for r in sums for p in (r.p0, r.p1))
+
+
 def test_languages_of_held_out_texts(spark, small_dir, medium_dir):
     network = language_id.learn_languages(spark.read.parquet(f"{medium_dir}/documents.parquet"))
     held_out = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text", "lang")
