@@ -94,7 +94,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep or reject every document by base rules and perplexity."""
-    return perplexity.judge_documents(_read(spark, data_dir, "documents"))
+    labels = _read(spark, data_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
+    return perplexity.judge_documents(_read(spark, data_dir, "documents"), labels)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,6 +111,17 @@ def test_perplexity_knows_which_words_follow(spark):
     assert all(0 < p <= 1 + 1e-9 for r in sums for p in (r.p0, r.p1))
 
 
+def test_labelled_junk_is_rejected_in_every_language(spark, medium_dir):
+    labels = spark.read.parquet(f"{medium_dir}/labels.parquet").select("doc_id", (F.col("quality") == 1).alias("good"))
+    documents = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    judged = judge_documents(documents, labels).filter("not base_failed").join(labels, "doc_id")
+    shares = judged.join(documents.select("doc_id", "lang"), "doc_id").groupBy("lang").agg(
+        F.avg(F.when(~F.col("good"), F.col("kept").cast("int"))).alias("junk"),
+        F.avg(F.when(F.col("good"), F.col("kept").cast("int"))).alias("good")).collect()
+    assert len(shares) == 4
+    assert all((r.junk or 0) < 0.2 and r.good > 0.98 for r in shares), shares
+
+
 def test_languages_of_held_out_texts(spark, small_dir, medium_dir):
     network = language_id.learn_languages(spark.read.parquet(f"{medium_dir}/documents.parquet"))
     held_out = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text", "lang")
