@@ -17,10 +17,16 @@ from churnkit.sources.tables import table_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without a recognisable language; fill in a missing one."""
-    found = language_id.identify_languages(docs, language_id.learn_languages(docs), prediction="_language", score="_share")
+    """Drop texts without letters and give the others their predicted language.
+
+    Where no text has a language to learn from, ``lang`` stays as it is.
+    """
+    network = language_id.learn_languages(docs)
+    if network is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify_languages(docs, network, prediction="_language", score="_share")
     return (found.filter(F.col("_language") != language_id.UNKNOWN)
-            .withColumn("lang", F.coalesce("lang", "_language")).select(*docs.columns))
+            .withColumn("lang", F.col("_language")).select(*docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

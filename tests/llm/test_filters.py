@@ -11,6 +11,7 @@ from churnkit.llm.decontamination import drop_contaminated, find_contamination
 from churnkit.llm.perplexity import STATISTICS, judge_documents, learn_sequences, word_sequences
 from churnkit.llm.queries import URL_RULES
 from churnkit.llm.url_rules import judge_urls, mine_url_rules
+from corpus_pipeline import known_language
 from tests.llm.made_up import documents, frame, sentence
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -133,6 +134,19 @@ def test_languages_of_held_out_texts(spark, small_dir, medium_dir):
     assert {r.lang_pred for r in language_id.identify_languages(held_out, nothing).collect()} == {"und"}
 
 
+def test_language_stage_keeps_texts_with_letters(spark, small_dir):
+    documents = spark.read.parquet(f"{small_dir}/documents.parquet")
+    with_letters = documents.filter(F.col("text").rlike(r"\p{L}")).count()
+    unknown = documents.withColumn("lang", F.lit(None).cast("string"))
+    assert known_language(spark, unknown, small_dir).count() == with_letters > 0
+    # Made up: one German text is marked as English.
+    wrong = documents.filter("lang = 'de' and n_chars > 500").agg(F.min("doc_id")).first()[0]
+    marked = documents.withColumn("lang", F.when(F.col("doc_id") == wrong, "en").otherwise(F.col("lang")))
+    stay = known_language(spark, marked, small_dir)
+    assert stay.count() == with_letters
+    assert stay.filter(F.col("doc_id") == wrong).first().lang == "de"
+
+
 def test_quality_of_held_out_texts(spark, medium_dir):
     texts = spark.read.parquet(f"{medium_dir}/documents.parquet").join(
         spark.read.parquet(f"{medium_dir}/labels.parquet"), "doc_id", "left")
