@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnkit.llm.sampling import hashed_sample
+from churnkit.llm.sampling import hashed_sample_of_each
 from churnkit.llm.text import text_slices
 from churnkit.session import ensure_package_on_workers
 
@@ -129,10 +129,11 @@ def _sample_windows(batches):
 
 
 def learn_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
-                    sample_rows: int = 4000) -> ByteNetwork | None:
-    """Train on about ``sample_rows`` rows with a language; None if there are none."""
+                    sample_rows: int = 1000) -> ByteNetwork | None:
+    """Train on about ``sample_rows`` rows of each language; None if no row has one."""
     ensure_package_on_workers(labelled.sparkSession)
-    sample = hashed_sample(labelled.filter(F.col(lang).isNotNull() & F.col(text).isNotNull()), key, sample_rows)
+    known = labelled.select(key, lang, text).filter(F.col(lang).isNotNull() & F.col(text).isNotNull())
+    sample = hashed_sample_of_each(known, key, lang, sample_rows)
     rows = sample.select(lang, text).mapInArrow(_sample_windows, "lang string, codes binary").toPandas()
     if not len(rows):
         return None

@@ -134,6 +134,14 @@ def test_languages_of_held_out_texts(spark, small_dir, medium_dir):
     assert {r.lang_pred for r in language_id.identify_languages(held_out, nothing).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark):
+    # Made up: one text in 100,000 has a language of its own.
+    rare = F.col("doc_id") == 77
+    df = spark.range(100_000).select(F.col("id").alias("doc_id"), F.lit("plain words").alias("text")).withColumn(
+        "lang", F.when(rare, "xx").otherwise("en"))
+    assert language_id.learn_languages(df).languages == ["en", "xx"]
+
+
 def test_language_stage_keeps_texts_with_letters(spark, small_dir):
     documents = spark.read.parquet(f"{small_dir}/documents.parquet")
     with_letters = documents.filter(F.col("text").rlike(r"\p{L}")).count()
