@@ -7,8 +7,8 @@ chunks cost one table look-up instead of a run of the tokenizer.
 
 A cut is only right where the tokenizer would have split too. Each kind of join
 (bytes on both sides and the space between) is tested the first time it is met:
-both chunks are encoded together and apart. Where the results differ, the chunks
-on both sides are joined and encoded anew, until all remaining joins agree.
+both chunks are encoded together and apart. Where the results differ, all texts
+of the slice with that join are encoded whole.
 
 Null and empty texts have no ids and decode to an empty text. Ids equal those of
 ``Tokenizer.encode(text, add_special_tokens=False)`` without truncation or
