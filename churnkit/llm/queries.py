@@ -9,8 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnkit.llm import (chunk_bpe, decontamination, language_id, ngram_join, perplexity, quality,
-                          sharding, suffix_dedup, token_store, url_rules)
+from churnkit.llm import (chunk_bpe, decontamination, fill_in_middle, language_id, line_dedup, ngram_join,
+                          perplexity, quality, sharding, source_divergence, suffix_dedup, token_store, url_rules)
 from churnkit.llm.sampling import fold
 from churnkit.session import checkpoint_root, new_work_dir
 from churnkit.sources.tables import table_path
@@ -98,6 +98,26 @@ def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return perplexity.judge_documents(_read(spark, data_dir, "documents"), labels)
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop lines of ten characters or more that an earlier document holds."""
+    kept = line_dedup.drop_repeated_lines(_read(spark, data_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the vocabulary of every source with its language and its peers."""
+    return source_divergence.audit_sources(_read(spark, data_dir, "documents"))
+
+
+def middles_to_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange all documents for filling in the middle, and put them back."""
+    documents = _read(spark, data_dir, "documents").select("doc_id", "text")
+    moved = fill_in_middle.fill_in_middle(documents)
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                        F.sha2(fill_in_middle.restored_text().cast("binary"), 256).alias("restored_sha256"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by its URL.
 
