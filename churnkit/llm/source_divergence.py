@@ -26,10 +26,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnkit.session import ensure_package_on_workers, reliable_checkpoint
+from churnkit.session import ensure_package_on_workers, new_work_dir, reliable_checkpoint
 
 BILLION = 1_000_000_000
-#: Counted terms that a task holds before it hands them on.
+#: Terms counted at a time. A task adds up several times as many before it hands them on.
 HELD_TERMS = 1 << 18
 #: Sources of languages up to this many are sent to all tasks (some 100 bytes each);
 #: beyond it Spark shuffles them.
@@ -43,44 +43,68 @@ def document_terms(text: bytes) -> Counter:
     return Counter(text.translate(_TERM_BYTES).split())
 
 
-def _count_terms(batches):
-    """One row for each group and term of a stretch of documents."""
-    def counted(groups, counters):
-        lengths = [len(c) for c in counters]
-        index = pa.array(chain.from_iterable([i] * n for i, n in enumerate(lengths)), pa.int64())
-        rows = pa.table({
-            "lang": groups.column(0).take(index), "source": groups.column(1).take(index),
-            "term": pa.array(chain.from_iterable(counters), pa.binary()),
-            "n": pa.array(chain.from_iterable(c.values() for c in counters), pa.int64())})
-        rows = rows.group_by(["lang", "source", "term"]).aggregate([("n", "sum"), ("n", "count")])
-        return rows.select(["lang", "source", "term", "n_sum", "n_count"]).rename_columns(
-            ["lang", "source", "term", "occurrences", "documents"]).to_batches()
+def _table(groups: pa.RecordBatch, counters: list[Counter]) -> pa.Table:
+    """(lang, source, term, occurrences, documents) of documents in the order of ``groups``."""
+    index = pa.array(chain.from_iterable([i] * len(c) for i, c in enumerate(counters)), pa.int64())
+    n = pa.array(chain.from_iterable(c.values() for c in counters), pa.int64())
+    return pa.table({"lang": groups.column(0).take(index), "source": groups.column(1).take(index),
+                     "term": pa.array(chain.from_iterable(counters), pa.binary()),
+                     "occurrences": n, "documents": pa.repeat(1, len(n))})
+
+
+def _added_up(tables: list[pa.Table]) -> pa.Table:
+    """One row for each group and term."""
+    table = pa.concat_tables(tables)
+    return table.group_by(["lang", "source", "term"]).aggregate(
+        [("occurrences", "sum"), ("documents", "sum")]).rename_columns(table.column_names)
 
+
+def _count_terms(batches):
+    """Counts of a task's documents, added up as far as its memory allows."""
+    tables = []
     for batch in batches:
         first, held, counters = 0, 0, []
         for i, text in enumerate(batch.column(2)):
             counters.append(document_terms(text.as_py()))
             held += len(counters[-1])
             if held >= HELD_TERMS or i + 1 == len(batch):
-                yield from counted(batch.slice(first, len(counters)), counters)
+                tables.append(_added_up([_table(batch.slice(first, len(counters)), counters)]))
                 first, held, counters = i + 1, 0, []
+                if sum(map(len, tables)) > 4 * HELD_TERMS:
+                    tables = [_added_up(tables)]
+                    if len(tables[0]) > 2 * HELD_TERMS:
+                        yield from tables.pop().to_batches()
+    if tables:
+        yield from _added_up(tables).to_batches()
 
 
 def count_terms(df: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
-    """(lang, source, term, occurrences, documents) over all documents."""
+    """(lang, term, documents, everywhere, users) over all documents.
+
+    ``everywhere`` counts the term's occurrences in the language and ``users``
+    lists the sources with theirs.
+    """
     ensure_package_on_workers(df.sparkSession)
-    plain = df.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name)
-                        for c, name in ((lang, "lang"), (source, "source"))],
-                      F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
+    plain = df.select(*_groups(lang, source), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     counts = plain.mapInArrow(_count_terms, "lang string, source string, term binary, occurrences long, documents long")
-    return (counts.groupBy("lang", "source", "term").agg(F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents"))
+    # Dealt by term, so that both groupings below find their rows in one place.
+    counts = (counts.repartition("lang", "term").groupBy("lang", "term", "source")
+              .agg(F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents")))
+    return (counts.groupBy("lang", "term")
+            .agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("everywhere"),
+                 F.collect_list(F.struct("source", "occurrences")).alias("users"))
             .withColumn("term", F.col("term").cast("string")))
 
 
+def _groups(lang: str, source: str) -> list[Column]:
+    return [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name) for c, name in ((lang, "lang"), (source, "source"))]
+
+
 def smoothed_share(count: Column, total: Column, terms: Column) -> Column:
     """1 + floor(10^9 (count + 1) / (total + terms)), exact for any count."""
     wide = (count + 1).cast("decimal(20,0)") * F.lit(BILLION).cast("decimal(10,0)")
-    return F.call_function("div", wide, (total + terms).cast("decimal(20,0)")) + 1
+    return 1 + (F.when(count < BILLION, F.call_function("div", (count + 1) * BILLION, total + terms))  # fits 64 bits
+                .otherwise(F.call_function("div", wide, (total + terms).cast("decimal(20,0)"))))
 
 
 def divergence(p: Column, q: Column) -> Column:
@@ -92,29 +116,32 @@ def _small(groups: DataFrame, n_groups: int) -> DataFrame:
     return F.broadcast(groups) if n_groups <= BROADCAST_GROUPS else groups
 
 
-def _pair_values(counts: DataFrame, groups: DataFrame, n_groups: int) -> DataFrame:
+def _pair_values(kept: DataFrame, shares: DataFrame, groups: DataFrame, n_groups: int) -> DataFrame:
     """(lang, source, item, value) for each two sources of a language."""
     absent = smoothed_share(F.lit(0).cast("long"), F.col("total"), F.greatest("terms", F.lit(1)))
-    sides = groups.select("lang", "source", "terms", absent.alias("absent"))
-    pairs = sides.join(sides.select("lang", F.col("source").alias("item"), F.col("absent").alias("item_absent")), "lang")
-    pairs = pairs.filter("source <> item")
+    sides = groups.select("lang", "source", "total", "terms", absent.alias("absent"))
+    items = sides.select("lang", *[F.col(c).alias("item_" + c) for c in ("total", "absent")], F.col("source").alias("item"))
+    pairs = sides.join(items, "lang").filter("source <> item")
     nobody = divergence(F.col("absent"), F.col("item_absent"))
 
     # Terms of one source, as if the other used none of them, over the same for no use at all.
-    uses = counts.groupBy("lang", "source", "p").agg(F.count("*").alias("n"))
+    uses = shares.groupBy("lang", "source", "p").agg(F.count("*").alias("n"))
     own = (pairs.join(uses, ["lang", "source"])
            .select("lang", "source", "item", (F.col("n") * (divergence(F.col("p"), F.col("item_absent")) - nobody)).alias("value")))
     other = (pairs.join(uses.withColumnRenamed("source", "item"), ["lang", "item"])
              .select("lang", "source", "item", (F.col("n") * (divergence(F.col("absent"), F.col("p")) - nobody)).alias("value")))
 
     # Terms of both: their true value in place of what the two lines above gave them.
-    absent_of = counts.join(_small(sides.select("lang", "source", "absent"), n_groups), ["lang", "source"])
-    users = absent_of.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "p", "absent")).alias("users"))
-    both = (users.filter(F.size("users") > 1).select("lang", "users", F.explode("users").alias("a"))
-            .select("lang", "a", F.explode("users").alias("b")).filter("a.source <> b.source"))
-    true_value = (divergence(F.col("a.p"), F.col("b.p")) - divergence(F.col("a.p"), F.col("b.absent"))
-                  - divergence(F.col("a.absent"), F.col("b.p")) + divergence(F.col("a.absent"), F.col("b.absent")))
-    both = both.select("lang", F.col("a.source").alias("source"), F.col("b.source").alias("item"), true_value.alias("value"))
+    both = (kept.filter(F.size("users") > 1).select("lang", "users", F.inline("users"))
+            .join(_small(sides, n_groups), ["lang", "source"])
+            .select("lang", "source", "absent", smoothed_share(F.col("occurrences"), F.col("total"), F.col("terms")).alias("p"),
+                    "terms", F.explode("users").alias("user"))
+            .select("*", F.col("user.source").alias("item"), "user.occurrences").filter("source <> item")
+            .join(_small(items, n_groups), ["lang", "item"])
+            .withColumn("item_p", smoothed_share(F.col("occurrences"), F.col("item_total"), F.col("terms"))))
+    true_value = (divergence(F.col("p"), F.col("item_p")) - divergence(F.col("p"), F.col("item_absent"))
+                  - divergence(F.col("absent"), F.col("item_p")) + nobody)
+    both = both.select("lang", "source", "item", true_value.alias("value"))
 
     unused = pairs.select("lang", "source", "item", (F.col("terms") * nobody).alias("value"))
     return (unused.unionByName(own).unionByName(other).unionByName(both)
@@ -129,23 +156,21 @@ def audit_sources(df: DataFrame, text: str = "text", lang: str = "lang", source:
     kept terms. Part ``term`` ranks the terms that the source uses more than its
     language does, up to ``top_terms``. Ties go to the smaller item.
     """
-    counts = reliable_checkpoint(count_terms(df, text, lang, source))
-    kept = (counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("everywhere"))
-            .filter(F.col("documents") >= min_documents).drop("documents"))
-    counts = counts.drop("documents").join(kept, ["lang", "term"])
-    totals = counts.groupBy("lang", "source").agg(F.sum("occurrences").alias("total"))
+    spark = df.sparkSession
+    path = new_work_dir(spark, "source-terms")
+    count_terms(df, text, lang, source).filter(F.col("documents") >= min_documents).drop("documents").write.parquet(path)
+    kept = spark.read.parquet(path)
+    uses = kept.select("lang", "term", "everywhere", F.inline("users"))
+    totals = uses.groupBy("lang", "source").agg(F.sum("occurrences").alias("total"))
     languages = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("everywhere").alias("lang_total"))
-    groups = df.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name)
-                         for c, name in ((lang, "lang"), (source, "source"))]).distinct()
+    groups = df.select(*_groups(lang, source)).distinct()
     groups = reliable_checkpoint(groups.join(totals, ["lang", "source"], "left").join(languages, "lang", "left").na.fill(0))
-
     n_groups = groups.count()
 
-    shares = counts.join(_small(groups, n_groups), ["lang", "source"])
-    shares = reliable_checkpoint(shares.select(
+    shares = uses.join(_small(groups, n_groups), ["lang", "source"]).select(
         "lang", "source", "term", smoothed_share(F.col("occurrences"), F.col("total"), F.col("terms")).alias("p"),
-        smoothed_share(F.col("everywhere"), F.col("lang_total"), F.col("terms")).alias("q")))
-    pairs = _pair_values(shares.drop("q"), groups, n_groups).withColumn("part", F.lit("pair"))
+        smoothed_share(F.col("everywhere"), F.col("lang_total"), F.col("terms")).alias("q"))
+    pairs = _pair_values(kept, shares, groups, n_groups).withColumn("part", F.lit("pair"))
     terms = shares.filter("p > q").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
                                           divergence(F.col("p"), F.col("q")).alias("value"))
 
