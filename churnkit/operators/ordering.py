@@ -67,16 +67,18 @@ def train_test_split(df: DataFrame, key="CustomerId", seed=42, test_fraction=0.2
     """Seeded hash split: rows ordered by (MD5-derived hash, key); the first
     ceil(test_fraction * n) are ``test`` and the rest ``train``.
 
-    The split depends only on the keys, never on partitioning, row order or
-    the label. The result is checkpointed, so both sides stay consistent
-    when reused.
+    Only hashes and keys are put in order, to find the last test row; every row
+    then tells its side from its own key. The split depends only on the keys,
+    never on partitioning, row order or the label. Rows with equal keys share a side.
     """
     hashed = df.withColumn(hash_col, split_hash(key, seed))
-    pos, n = with_row_position(hashed, [hash_col, key], "__pos")
-    k = test_row_count(n, test_fraction)
-    return pos.withColumn(
-        split_col, F.when(F.col("__pos") < F.lit(k), "test").otherwise("train")
-    ).drop("__pos")
+    pos, n = with_row_position(hashed.select(hash_col, key), [hash_col, key], "__pos")
+    last = pos.filter(F.col("__pos") == test_row_count(n, test_fraction) - 1).select(hash_col, key).first()
+    if last is None:
+        return hashed.withColumn(split_col, F.lit("train"))
+    ends = F.struct(*[F.lit(v).cast(df_type).alias(c) for v, c, df_type in zip(
+        last, (hash_col, key), (pos.schema[hash_col].dataType, pos.schema[key].dataType))])
+    return hashed.withColumn(split_col, F.when(F.struct(hash_col, key) <= ends, "test").otherwise("train"))
 
 
 def earliest_delivery(df: DataFrame, key="RequestId", time_col="LoadedAt") -> DataFrame:

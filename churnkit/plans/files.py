@@ -1,9 +1,10 @@
 """Jobs over raw CSV account exports and table exports."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnkit.plans.accounts import accounts
-from churnkit.schema import ACCOUNT_COLUMNS, KEY
+from churnkit.schema import ACCOUNT_COLUMNS, ACCOUNT_TEXT_COLUMNS, KEY, LABEL
 from churnkit.session import new_work_dir
 from churnkit.sources import csv_lines, sinks
 from churnkit.sources.tables import read_table
@@ -44,6 +45,34 @@ def account_file_ingest(spark, data_dir, out_dir=None):
     return spark.read.parquet(out_dir + "/landing")
 
 
+def refresh_accounts(current: DataFrame, exports: DataFrame) -> DataFrame:
+    """Every customer's newest record and how it changed: inserted, updated or unchanged.
+
+    ``exports`` are landing rows; those without a 1 or 0 as label are passed over.
+    A newer file name, then a later line, wins. Refreshing the result with the same
+    exports changes nothing.
+    """
+    texts = F.struct(*ACCOUNT_TEXT_COLUMNS)
+    newest = (exports.filter(F.col(LABEL).isin("0", "1"))
+              .groupBy(KEY).agg(F.max_by(texts, F.struct("file_name", "line_no")).alias("new")))
+    both = current.select(KEY, texts.alias("old")).join(newest, KEY, "full")
+    change = (F.when(F.col("old").isNull(), "inserted")
+              .when(F.col("new").isNull() | F.col("new").eqNullSafe(F.col("old")), "unchanged").otherwise("updated"))
+    return both.select(KEY, change.alias("change"), F.coalesce("new", "old").alias("r")).select(KEY, "r.*", "change")
+
+
+def account_refresh_job(spark, data_dir, out_dir=None):
+    """Bring the labelled accounts up to date from the CSV exports.
+
+    Ingests the exports as ``account_file_ingest`` does and writes the refreshed
+    accounts beside its tables, as ``accounts``, which are returned.
+    """
+    out_dir = out_dir or new_work_dir(spark, "account_refresh_job")
+    refreshed = refresh_accounts(accounts(spark, data_dir), account_file_ingest(spark, data_dir, out_dir))
+    refreshed.write.mode("errorifexists").parquet(out_dir + "/accounts")
+    return spark.read.parquet(out_dir + "/accounts")
+
+
 def csv_sink(spark, data_dir, out_dir=None):
     """churn_accounts written as CSV files with a header and read back."""
     out_dir = out_dir or new_work_dir(spark, "csv_sink")

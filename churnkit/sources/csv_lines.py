@@ -4,8 +4,8 @@ Input rows are (file_name, line_no, line). Lines are parsed with Spark's
 ``from_csv`` (JVM-side, no Python): fields split at commas outside double
 quotes, quotes are removed and doubled quotes become one, an empty unquoted
 field is NULL and a quoted empty field is the empty string; nothing is
-trimmed. Every file is independent, so the work partitions by line; the only
-shuffle joins each line to its file's header (one small row per file).
+trimmed. Every file is independent, so the work partitions by line; each line
+meets its file's header (one small row per file) where it is.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,8 @@ BYTE_ORDER_MARK = "\ufeff"
 # Stand-in for a quoted empty field while parsing; no export text contains it.
 _EMPTY_SENTINEL = "\u0001\u0002empty"
 _CORRUPT = "__corrupt"
+# Headers up to this many (some 300 bytes each) are sent to every task.
+BROADCAST_FILES = 100_000
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
@@ -37,10 +39,16 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 
 def with_file_header(lines: DataFrame) -> DataFrame:
-    """Attach each file's (cleaned) line 1 as ``header``."""
+    """Attach each file's (cleaned) line 1 as ``header``.
+
+    The headers go to all tasks, so that lines stay where they are, unless there
+    are more than ``BROADCAST_FILES`` files.
+    """
     headers = (lines.filter(F.col("line_no") == 1)
                .select("file_name", F.col("line").alias("header"))
                .dropDuplicates(["file_name"]))
+    if headers.limit(BROADCAST_FILES + 1).count() <= BROADCAST_FILES:
+        headers = F.broadcast(headers)
     return lines.join(headers, "file_name", "left")
 
 

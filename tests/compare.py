@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["churn_accounts", "score_requests", "typed_accounts", "account_files", "forest_nodes"]
+TABLES = ["churn_accounts", "score_requests", "request_outcomes", "typed_accounts", "account_files", "forest_nodes"]
 
 
 def duck(data_dir):

@@ -1,11 +1,13 @@
 """The trained forest repeats, models reload elsewhere, and crashes lose no rows."""
 
 import os
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from churnkit.operators.forest import Forest, Tree, forest_probabilities, load_forest
+from churnkit.operators.ordering import train_test_split
 from churnkit.plans import training
 from churnkit.plans.accounts import accounts
 from churnkit.plans.preprocessing import fit_preprocessing
@@ -55,3 +57,24 @@ def test_unfinished_attempts_are_passed_over(spark):
     spark.range(2).write.parquet(f"{out}/batch=0/attempt=b")
     spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/batch=0/attempt=a")
     assert _committed_snapshots(spark, os.path.join(out)).count() == 2
+
+
+def test_tuning_keeps_hold_out_rows_out_and_repeats(spark, small_dir):
+    from pyspark.ml import PipelineModel
+    out = new_work_dir(spark, "test")
+    got = training.forest_tuning_job(spark, small_dir, out, num_trees=5).collect()
+    again = training.forest_tuning_job(spark, small_dir, num_trees=5).collect()
+    assert sorted(got) == sorted(again) and len(got) == 9
+    split = train_test_split(accounts(spark, small_dir))
+    rows = split.filter("split = 'train' AND Exited IN ('0', '1')").select((F.col("h") % 3).alias("fold"), "Exited").collect()
+    sizes = Counter(r.fold for r in rows)
+    assert all((r.validation_rows, r.fit_rows) == (sizes[r.fold], len(rows) - sizes[r.fold]) for r in got)
+    correct = Counter()
+    for r in got:
+        correct[r.max_depth] += r.correct
+        assert r.accuracy == r.correct / r.validation_rows
+    best = min(correct, key=lambda d: (-correct[d], d))
+    assert {r.max_depth for r in got if r.chosen} == {best}
+    assert correct[best] >= max(Counter(r.Exited for r in rows).values()) - 0.02 * len(rows)
+    saved = PipelineModel.load(os.path.join(out, training.PLAIN_MODEL)).stages[-1]
+    assert saved.getOrDefault("maxDepth") == best
