@@ -7,9 +7,6 @@ it has emitted in the checkpointed state store, so a restart neither loses
 nor repeats a request.
 """
 
-import os
-import uuid
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -85,26 +82,15 @@ def append_files(df: DataFrame, out_dir: str, checkpoint_dir: str, name: str):
             .queryName(name).trigger(availableNow=True).start())
 
 
-def attempt_dir(parent: str) -> str:
-    """A fresh folder for one attempt at writing a micro-batch's output.
-
-    A replayed micro-batch writes a new attempt instead of replacing an
-    earlier one; readers keep one committed attempt per batch (attempts of
-    one batch hold the same rows, and an unfinished attempt has no visible
-    files).
-    """
-    return os.path.join(parent, f"attempt={uuid.uuid4().hex}")
-
-
-def snapshot_sink(df: DataFrame, out_dir: str, checkpoint_dir: str, name: str,
-                  mode: str = "complete"):
-    """Start a query whose every micro-batch is written below its own folder
-    ``<out_dir>/batch=<id>/attempt=<uuid>``."""
-
-    def write_batch(batch_df, batch_id):
-        batch_df.write.mode("errorifexists").parquet(
-            attempt_dir(os.path.join(out_dir, f"batch={batch_id}")))
-
-    return (df.writeStream.outputMode(mode).foreachBatch(write_batch)
+def keep_counts(df: DataFrame, checkpoint_dir: str, name: str):
+    """Start a grouped aggregate whose result stays in its checkpointed state,
+    where ``counts_so_far`` reads it."""
+    return (df.writeStream.format("noop").outputMode("update")
             .option("checkpointLocation", checkpoint_dir)
             .queryName(name).trigger(availableNow=True).start())
+
+
+def counts_so_far(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """Groups and aggregates that a stopped query still holds: all of them, or the
+    open windows if it has a watermark. Aggregates are named count, sum and so on."""
+    return spark.read.format("statestore").load(checkpoint_dir).select("key.*", "value.*")

@@ -71,6 +71,9 @@ def test_streaming_results_match_reference_sql(spark, small_dir, con, tmp_path):
         streaming_jobs.run_unseen_categories(spark, work, prep)
         streaming_jobs.run_forest_scoring(spark, work, prep, forest)
         streaming_jobs.run_latest_customer_score(spark, work, prep, forest)
+        emitted = streaming_jobs.emitted_hourly_counts(spark, work)
+        assert emitted.count() == emitted.select("window_start", "Channel").distinct().count() > 0
+    assert emitted.count() < streaming_jobs.hourly_request_counts(spark, work).count()
     sql = reference_statements()
     for name, result in [
             ("streaming_request_dedup", streaming_jobs.deduped_requests(spark, work)),

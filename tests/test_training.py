@@ -13,7 +13,6 @@ from churnkit.plans.accounts import accounts
 from churnkit.plans.preprocessing import fit_preprocessing
 from churnkit.schema import KEY, MODEL_FEATURES
 from churnkit.session import load_in_new_session, new_work_dir
-from churnkit.streaming.jobs import _committed_snapshots
 
 
 def test_forest_repeats_whatever_the_partitions(spark, small_dir):
@@ -51,14 +50,6 @@ def test_dictionary_belongs_to_the_new_session(spark, small_dir):
     assert model.transform(accounts(session, small_dir)).filter(F.col(KEY).isNull()).count() == 0
 
 
-def test_unfinished_attempts_are_passed_over(spark):
-    # Made up: a finished attempt of two rows and one that broke off before it.
-    out = new_work_dir(spark, "test")
-    spark.range(2).write.parquet(f"{out}/batch=0/attempt=b")
-    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/batch=0/attempt=a")
-    assert _committed_snapshots(spark, os.path.join(out)).count() == 2
-
-
 def test_tuning_keeps_hold_out_rows_out_and_repeats(spark, small_dir):
     from pyspark.ml import PipelineModel
     out = new_work_dir(spark, "test")
