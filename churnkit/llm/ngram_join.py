@@ -15,7 +15,7 @@ meet in pairs. Only links to the first member leave a group.
 
 Equal sets are joined once. A text with fewer words than an n-gram is one n-gram
 of all its words; without words, or null, it has an empty set and no links.
-N-grams are compared by 64-bit hashes, of which 40 bits are sent to the groups.
+N-grams are compared by 64-bit hashes, of which 48 bits are sent to the groups.
 """
 
 import numpy as np
@@ -29,6 +29,13 @@ from churnkit.session import ensure_package_on_workers, new_work_dir, reliable_c
 
 #: N-grams whose frequency is used for the order; the results don't depend on it.
 ORDERED_NGRAMS = 500_000
+#: A prefix is longer by one in this many of the set's n-grams than one shared n-gram
+#: asks for. The longer it is, the more must be shared in it: texts that have only
+#: some passages in common are dropped before their sets are sent anywhere.
+EXTRA = 5
+#: Texts up to this many (8 bytes each) are picked from the corpus where they are,
+#: before they are moved; beyond it all texts are moved to meet their groups.
+BROADCAST_ROWS = 4_000_000
 #: Sets in a block of a large group.
 BLOCK = 1024
 
@@ -87,14 +94,14 @@ def _place(h, of, frequent):
 
 def _prefixes(size, percent, frequent):
     """The n-grams by which a text is found: as many as any similar text must
-    share at least one of, and one in twenty more (see ``_needed``)."""
+    share at least one of, and one in ``EXTRA`` more (see ``_needed``)."""
     def prefixes(batches):
         for batch in batches:
             rows = batch.column(0).to_numpy()
             for piece in text_slices(batch.column(1)):
                 h, bounds, of = ngram_sets(piece, size)
                 n = np.diff(bounds)
-                length = np.minimum(n, n - -(-percent * n // 100) + 1 + n // 20)
+                length = np.minimum(n, n - -(-percent * n // 100) + 1 + n // EXTRA)
                 order = _place(h, of, frequent.value)
                 taken = order[np.arange(len(h)) - bounds[of] < length[of]]
                 of = of[taken]
@@ -106,7 +113,7 @@ def _prefixes(size, percent, frequent):
 def _needed(percent):
     """How many n-grams of its prefix a set of n must share with others to be
     similar to one: what the shorter prefix of the smallest such set guarantees."""
-    return 1 + F.floor(F.floor(F.col("n") * percent / 100) / 20)
+    return 1 + F.floor(F.floor(F.col("n") * percent / 100) / EXTRA)
 
 
 def _leaders(batches):
@@ -130,13 +137,13 @@ def _leaders(batches):
 
 
 def _pack(h):
-    """The upper five bytes of each hash: enough to tell the n-grams of a group apart."""
-    return h.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
+    """The upper six bytes of each hash: enough to tell the n-grams of a group apart."""
+    return h.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
 
 
 def _unpack(data):
-    h = np.zeros((len(data) // 5, 8), np.uint8)
-    h[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    h = np.zeros((len(data) // 6, 8), np.uint8)
+    h[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
     return h.view("<u8").ravel()
 
 
@@ -264,7 +271,11 @@ def _meetings(docs: DataFrame, first: DataFrame, size: int, percent: int, freque
     # A group joins the first group of its leader, so near copies meet once and not in many groups.
     met = (met.join(able.select("row"), "row")
            .join(able.select(F.col("row").alias("leader"), "lead"), "leader", "left")
-           .select("row", "n", F.coalesce("lead", "leader").alias("leader")).distinct())
+           .groupBy("row", "n", F.coalesce("lead", "leader").alias("leader")).agg(F.sum("shared").alias("shared")))
+    # Similar texts share at least as many n-grams as needed. If each leaves out groups
+    # with less than half of these, a group remains in which both are.
+    smallest_first = Window.partitionBy("row").orderBy("shared", F.desc("leader"))
+    met = met.withColumn("left_out", F.sum("shared").over(smallest_first)).filter(2 * F.col("left_out") > _needed(percent) - 1)
     by_size = Window.partitionBy("leader").orderBy("n", "row")
     near = ((100 * F.lag("n").over(by_size) >= percent * F.col("n"))
             | (100 * F.col("n") >= percent * F.lead("n").over(by_size)))
@@ -289,7 +300,9 @@ def _components(docs: DataFrame, size: int, percent: int) -> DataFrame:
     by_hash = np.argsort(ngrams)
     frequent = spark.sparkContext.broadcast((ngrams[by_hash], counts["n"].to_numpy().astype(np.int64)[by_hash]))
 
-    groups = _meetings(docs, first, size, percent, frequent)
+    groups = reliable_checkpoint(_meetings(docs, first, size, percent, frequent))
+    if groups.count() <= BROADCAST_ROWS:
+        docs = docs.join(F.broadcast(groups.select(F.col("row").alias("_row"))), "_row", "left_semi")
     links = (docs.join(groups, docs["_row"] == groups["row"]).select("_row", "text", "groups")
              .mapInArrow(_spread_sets(size), "leader long, pair long, row long, side int, ngrams binary")
              .repartition("leader", "pair").sortWithinPartitions("leader", "pair")
