@@ -24,6 +24,8 @@ from churnkit.session import ensure_package_on_workers
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
+#: Positions of a window at which all filters fit; beyond them they would read the next window.
+SPAN = WINDOW - max(WIDTHS) + 1
 UNKNOWN = "und"
 
 #: Byte classes: 0 padding, 1-26 letters without case, 27 white space, 28 other ASCII, then one for each further byte.
@@ -75,7 +77,7 @@ def language_shares(network: ByteNetwork, tables, codes, batch: int = 64) -> np.
         a, b = i * WINDOW, min(n, i + batch) * WINDOW
         answer = tables[0].take(pairs[a:b], 0)
         answer[:, FILTERS:] += tables[1].take(pairs[a + 2:b + 2], 0)
-        answer.reshape(-1, WINDOW, answer.shape[1]).max(1, out=peak[i:i + batch])
+        answer.reshape(-1, WINDOW, answer.shape[1])[:, :SPAN].max(1, out=peak[i:i + batch])
     return _softmax(np.maximum(peak + network.bias, 0) @ network.weights + network.shift)
 
 
@@ -88,13 +90,12 @@ def train_network(windows: np.ndarray, labels: np.ndarray, languages: list, step
     params += [np.zeros(total, np.float32), random.normal(0, 0.2, (total, k)).astype(np.float32), np.zeros(k, np.float32)]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
     rows = [np.flatnonzero(labels == i) for i in range(k)]
-    span = WINDOW - max(WIDTHS) + 1
     for step in range(1, steps + 1):
         y = random.randint(0, k, batch)
         x = windows[[random.choice(rows[i]) for i in y]]
         grads, peaks, places = [np.zeros_like(p) for p in params], [], []
         for w, f in zip(WIDTHS, params, strict=False):
-            answer = sum(f[j].take(x[:, j:j + span], 0) for j in range(w))
+            answer = sum(f[j].take(x[:, j:j + SPAN], 0) for j in range(w))
             at = answer.argmax(1)
             places.append(at)
             peaks.append(np.take_along_axis(answer, at[:, None], 1)[:, 0])

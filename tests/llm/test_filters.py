@@ -166,3 +166,14 @@ def test_quality_of_held_out_texts(spark, medium_dir):
     assert quality.learn_quality(texts.limit(0)) is None
     odd = quality.score_quality(spark.createDataFrame([(None,), ("",)], "text string"), model).collect()
     assert all(0 <= r.score <= 1 for r in odd)
+
+
+def test_a_language_does_not_depend_on_the_texts_around(spark):
+    rows = [(i, t, ("en", "xx")[i % 2]) for i, t in enumerate(["hello there and then", "zażółć gęślą jaźń", "ab", "x" * 130] * 8)]
+    network = language_id.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    together = language_id.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1), network)
+    apart = {}
+    for text in {t for _, t, _ in rows}:
+        apart[text] = language_id.identify_languages(spark.createDataFrame([(text,)], "text string"), network).first()
+    for r in together.collect():
+        assert (r.lang_pred, r.score) == (apart[r.text].lang_pred, pytest.approx(apart[r.text].score, abs=1e-6))
