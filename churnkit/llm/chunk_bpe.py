@@ -55,7 +55,8 @@ class ChunkEncoder:
         self._forget()
 
     def _forget(self):
-        self.index, self.decoded = {}, []
+        # Hashes of the known chunks in order, and each one's number. Arrays take a tenth of a dict's memory.
+        self.known, self.number, self.decoded = np.zeros(0, np.uint64), np.zeros(0, np.int32), []
         self.ids = np.zeros(1 << 16, np.int32)
         self.begin = np.zeros(1 << 16, np.int64)
         self.length = np.zeros(1 << 16, np.int64)
@@ -74,6 +75,7 @@ class ChunkEncoder:
         return self.tokenizer.decode(list(ids), skip_special_tokens=False)
 
     def _learn(self, hashes, texts):
+        """Encode new chunks and return their numbers."""
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         first = len(self.decoded)
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
@@ -92,7 +94,10 @@ class ChunkEncoder:
                                 self.tokenizer.decode_batch(encoded, skip_special_tokens=False))
         else:
             self.decoded.extend([b""] * len(texts))
-        self.index.update(zip(hashes, range(first, first + len(texts)), strict=True))
+        numbers = np.arange(first, first + len(texts), dtype=np.int32)
+        at = np.searchsorted(self.known, hashes)
+        self.known, self.number = np.insert(self.known, at, hashes), np.insert(self.number, at, numbers)
+        return numbers
 
     def _bad_joins(self, data, words):
         """Positions i whose chunks i and i + 1 must be encoded together."""
@@ -126,14 +131,16 @@ class ChunkEncoder:
         hashes, example, which = np.unique(words.hash, return_index=True, return_inverse=True)
         if len(self.decoded) > REMEMBERED_CHUNKS:
             self._forget()
-        keys = hashes.tolist()
-        new = [n for n, k in enumerate(keys) if k not in self.index]
-        if new:
+        at = np.minimum(np.searchsorted(self.known, hashes), max(len(self.known) - 1, 0))
+        old = self.known[at] == hashes if len(self.known) else np.zeros(len(hashes), bool)
+        number = np.empty(len(hashes), np.int64)
+        number[old] = self.number[at[old]]
+        new = np.flatnonzero(~old)
+        if len(new):
             at = example[new]
-            self._learn([keys[n] for n in new], [raw[a:b].decode() for a, b in zip(
+            number[new] = self._learn(hashes[new], [raw[a:b].decode() for a, b in zip(
                 words.start[at].tolist(), words.end[at].tolist(), strict=True)])
-        index = self.index
-        chunk = np.fromiter(map(index.__getitem__, keys), np.int64, len(keys))[which]
+        chunk = number[which]
         length = self.length[chunk]
         total = np.concatenate([[0], np.cumsum(length)])
         ids = self.ids[np.repeat(self.begin[chunk] - total[:-1], length) + np.arange(total[-1])]
