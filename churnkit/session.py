@@ -58,6 +58,16 @@ def load_in_new_session(path: str, spark: SparkSession):
 
 _SHIPPED = set()
 
+_ARROW_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SPARK_DEFAULT, _SMALL_BATCH = "67108864b", "8m"
+
+
+def bound_python_batches(spark: SparkSession) -> None:
+    """Send rows to Python workers in batches of 8 MB, unless the session asks for
+    another size. A batch is held several times over, by the JVM and by Python."""
+    if spark.conf.get(_ARROW_BYTES) == _SPARK_DEFAULT:
+        spark.conf.set(_ARROW_BYTES, _SMALL_BATCH)
+
 
 def write_bytes(spark: SparkSession, uri: str, data: bytes) -> None:
     """Write ``data`` to ``uri`` through Hadoop's FileSystem (any scheme)."""
@@ -82,6 +92,7 @@ def ensure_package_on_workers(spark: SparkSession) -> None:
     import io
     import zipfile
 
+    bound_python_batches(spark)
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
