@@ -27,3 +27,16 @@ def test_scoring_keeps_python_to_the_kernel(spark, small_dir):
     assert "CartesianProduct" not in plan
     prob = _plan(forest_scoring.forest_probability(spark, small_dir))
     assert prob.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in prob
+
+
+def test_top_features_are_the_largest_shapley_values(spark, small_dir):
+    from churnkit.plans.forest_scoring import top_k_features, tree_shap
+    from churnkit.schema import MODEL_FEATURES
+    shap = {r.CustomerId: dict(zip(MODEL_FEATURES, r.shap)) for r in tree_shap(spark, small_dir).collect()}
+    got = {}
+    for r in top_k_features(spark, small_dir).collect():
+        got.setdefault(r.CustomerId, {})[r.rank] = (r.feature, r.shap)
+    assert got.keys() == shap.keys()
+    for key, values in shap.items():
+        order = sorted(values, key=lambda f: (-round(abs(values[f]), 12), MODEL_FEATURES.index(f)))[:5]
+        assert got[key] == {i: (f, values[f]) for i, f in enumerate(order, 1)}
