@@ -67,17 +67,20 @@ def shap_feature_importance(spark, data_dir):
     return mean_importance(with_shap(feats, forest, [KEY]), forest.feature_names)
 
 
-def holdout_scores(spark, data_dir, seed=42) -> DataFrame:
-    """Hold-out rows with actual class and the supplied forest's Probability
-    and Prediction; preprocessing is fitted on the training side only and rows
-    whose label is neither '1' nor '0' are left out."""
+def holdout_features(spark, data_dir, seed=42) -> DataFrame:
+    """Key, actual class and model features of the hold-out rows, with
+    preprocessing fitted on the training side only."""
     split = ordering.train_test_split(accounts(spark, data_dir), KEY, seed)
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
-    model = fit_preprocessing(train)
-    feats = model_features(model, test.withColumn(
+    return model_features(fit_preprocessing(train), test.withColumn(
         "actual", metrics.numeric_label(LABEL)), [KEY, "actual"])
-    scored = score_with_forest(feats, supplied_forest(spark, data_dir))
+
+
+def holdout_scores(spark, data_dir, seed=42) -> DataFrame:
+    """Hold-out rows with actual class and the supplied forest's Probability
+    and Prediction; rows whose label is neither '1' nor '0' are left out."""
+    scored = score_with_forest(holdout_features(spark, data_dir, seed), supplied_forest(spark, data_dir))
     return scored.filter(F.col("actual").isNotNull()).select(
         KEY, "actual", "Probability", "Prediction")
 

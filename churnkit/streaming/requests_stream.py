@@ -23,6 +23,8 @@ REQUEST_SCHEMA = T.StructType(
      T.StructField("CustomerId", T.LongType())]
     + [T.StructField(c, T.StringType()) for c in ACCOUNT_TEXT_COLUMNS])
 
+OUTCOME_SCHEMA = "OutcomeId bigint, RequestId bigint, RecordedAt timestamp, Exited string"
+
 SEEN_STATE = "seen boolean"
 
 
