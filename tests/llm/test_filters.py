@@ -4,12 +4,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from churnkit.llm import language_id, quality
 from churnkit.llm.decontamination import drop_contaminated, find_contamination
-from churnkit.llm.perplexity import STATISTICS, judge_documents, learn_sequences, word_sequences
+from churnkit.llm.perplexity import STATISTICS, judge_documents, sequence_probabilities
 from churnkit.llm.queries import URL_RULES
 from churnkit.llm.url_rules import judge_urls, mine_url_rules
 from corpus_pipeline import known_language
@@ -108,9 +109,43 @@ def test_perplexity_knows_which_words_follow(spark):
     got = {r.doc_id: r for r in judge_documents(df).collect()}
     assert not got[1000].kept and not got[1000].base_failed
     assert all(got[i].kept for i in range(200))
-    sequences = word_sequences(df.select(F.xxhash64("text").alias("id"), "lang", "text"), lambda stats: stats["n_words"] < 10)
-    sums = learn_sequences(sequences).groupBy("a", "b").agg(F.sum("p0").alias("p0"), F.sum("p1").alias("p1")).collect()
-    assert all(0 < p <= 1 + 1e-9 for r in sums for p in (r.p0, r.p1))
+
+
+def test_probabilities_equal_a_plain_model():
+    rng = np.random.default_rng(2)
+    a, b, c = rng.integers(0, 6, (3, 400)) ** 2 // 6
+    half = rng.integers(0, 2, 400)
+    share = np.full(5, 0.2)
+    got = sequence_probabilities(a, b, c, [half == 0, half == 1], [share, share])
+
+    def take_off(counts):
+        n1, n2, n3, n4 = (max(1, sum(n == i for n in counts.values())) for i in (1, 2, 3, 4))
+        y = n1 / (n1 + 2 * n2)
+        off = [0, min(0.95, max(0.1, 1 - 2 * y * n2 / n1)), min(1.9, max(0.1, 2 - 3 * y * n3 / n2)), min(2.9, max(0.1, 3 - 4 * y * n4 / n3))]
+        return {k: off[min(n, 3)] for k, n in counts.items()}
+
+    def likely(counts, off, sequence, below):
+        own = [k for k in counts if k[:-1] == sequence[:-1]]
+        total = sum(counts[k] for k in own)
+        return below if not total else (counts.get(sequence, 0) - off.get(sequence, 0) + sum(off[k] for k in own) * below) / total
+
+    for h in (0, 1):
+        threes = Counter(zip(a[half == h].tolist(), b[half == h].tolist(), c[half == h].tolist()))
+        twos = Counter(k[1:] for k in threes)
+        off3, off2 = take_off(threes), take_off(twos)
+        for i, sequence in enumerate(zip(a.tolist(), b.tolist(), c.tolist())):
+            assert got[h][i] == pytest.approx(likely(threes, off3, sequence, likely(twos, off2, sequence[1:], 0.2)))
+
+
+def test_copies_are_judged_alike(spark):
+    texts = [" ".join(f"w{i * j % 17}" for j in range(30)) for i in range(40)]
+    df = frame(spark, [*enumerate(texts), (100, texts[3]), (100, texts[3])]).withColumn("lang", F.lit("en"))
+    got = {r.doc_id: r.log_perplexity for r in judge_documents(df).collect()}
+    assert got[100] == pytest.approx(got[3]) and all(x > 0 for x in got.values())
+    empty = judge_documents(df.limit(0))
+    assert empty.count() == 0
+    no_words = frame(spark, [(1, None), (2, ""), (3, "two words")]).withColumn("lang", F.lit(None).cast("string"))
+    assert [(r.log_perplexity, r.base_failed, r.kept) for r in judge_documents(no_words).collect()] == [(0, True, False)] * 3
 
 
 def test_labelled_junk_is_rejected_in_every_language(spark, medium_dir):
