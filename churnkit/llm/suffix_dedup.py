@@ -1,4 +1,4 @@
-"""Removing long repeated passages, found by sorting suffixes.
+"""Removing long repeated passages with a distributed suffix array.
 
 A byte goes if a string of ``length`` bytes around it starts earlier too: in a
 document with a smaller key, or earlier in the same one. Matches do not cross
@@ -6,14 +6,16 @@ documents, and all are judged on the texts as given.
 
 Every window of ``length`` bytes names the suffix that starts at its smallest
 ``LEAD``-byte hash. Equal windows name equal suffixes, so it is enough to sort
-those: a few for each hundred bytes. The suffixes are dealt to tasks by sampled
-splitters on their leading bytes, sorted there and compared with their
-neighbours. A suffix with unique leading bytes has no repeat. Where the whole
-stretch of windows that share a suffix occurs again, all but the first go. Where
-only part of it does, its single windows are compared among all that share the
-suffix.
-A group of neighbours that reaches the end of a task or batch is treated as if it
-went on, which is right at either side.
+those: a few for each hundred bytes. Sampled splitters on the leading bytes deal
+the suffixes to buckets in byte order. Each bucket is sorted by multikey quicksort,
+eight bytes at a time, and compared with its neighbours. What its first and last
+group of suffixes can't tell alone is settled by comparing the ends of adjacent
+buckets, so a passage that fills many buckets needs no task that sees all of it.
+
+A suffix with unique leading bytes has no repeat. Where the whole stretch of
+windows that share a suffix occurs again, all but the first go. Where only part of
+it does, its single windows are compared: in one task for up to ``TOGETHER``
+stretches, beyond that as suffixes of their own in buckets as before.
 
 Null and empty texts have nothing to remove. Rows with equal keys are ordered by
 text. Equality is judged by 64-bit hashes.
@@ -26,13 +28,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnkit.llm.components import with_row_key
-from churnkit.llm.text import RollingHash, text_slices
+from churnkit.llm.text import RollingHash, mix, text_slices
 from churnkit.session import ensure_package_on_workers, new_work_dir
 
+#: Leading bytes by which suffixes are ordered, a multiple of eight.
 LEAD = 24
-#: Stretches that share a suffix are compared in one task up to this many; the
-#: windows of larger groups are dealt out one by one.
+#: Stretches that share a suffix are compared in one task up to this many.
 TOGETHER = 10_000
+#: Text whose suffixes one bucket sorts in memory.
+BUCKET_BYTES = 256 << 20
+
+#: What is known of a stretch. The last three wait for the neighbouring buckets.
+UNIQUE, REPEAT, PARTLY, PARTLY_MANY, FIRST_GROUP, LAST_GROUP, FIRST_ROW = range(7)
+
+_SUFFIX = "a long, b long, c long, whole long, row long, place long"
 
 
 def _smallest(values, width):
@@ -46,9 +55,9 @@ def _smallest(values, width):
 
 def named_suffixes(piece, length: int):
     """For each stretch of windows of a slice that share a suffix: the text's
-    index, the first window's place in the text, how many windows there are, the
-    hash of the suffix' leading bytes and the hash of the whole stretch."""
-    data, offsets, none = piece.data, piece.offsets, [np.zeros(0, np.int64)] * 3 + [np.zeros(0, np.uint64)] * 2
+    index, the first window's place in the text, how many windows there are, where
+    the suffix starts in the slice and the hash of the whole stretch."""
+    data, offsets, none = piece.data, piece.offsets, [np.zeros(0, np.int64)] * 4 + [np.zeros(0, np.uint64)]
     if len(data) < length:
         return none
     rolling = RollingHash(data)
@@ -67,7 +76,17 @@ def named_suffixes(piece, length: int):
     count = np.diff(np.r_[first, len(of)])
     start, suffix, of = start[first], suffix[first], of[first]
     whole = rolling.of(start, count + length - 1) + (suffix - start).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    return of, start - offsets[of], count, lead[suffix], whole
+    return of, start - offsets[of], count, suffix, whole
+
+
+def _suffix_batch(data, suffix, whole, row, at, windows, length):
+    """Rows of ``_SUFFIX``: leading bytes as integers in byte order; ``place`` holds
+    both the first window and the number of windows."""
+    lead = np.lib.stride_tricks.sliding_window_view(data, LEAD)[suffix] if len(suffix) else np.zeros((0, LEAD), np.uint8)
+    words = (lead.view(">u8").astype(np.uint64) ^ np.uint64(1 << 63)).view(np.int64)
+    columns = [*words.T, whole.view(np.int64), row, at * length + windows - 1]
+    return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns],
+                                      names=["a", "b", "c", "whole", "row", "place"])
 
 
 def _list_suffixes(length):
@@ -75,75 +94,151 @@ def _list_suffixes(length):
         for batch in batches:
             rows = batch.column(0).to_numpy()
             for piece in text_slices(batch.column(1)):
-                of, at, count, lead, whole = named_suffixes(piece, length)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(lead.astype(np.int64)), pa.array(whole.astype(np.int64)), pa.array(rows[piece.first + of]),
-                     pa.array(at), pa.array(count.astype(np.int32))], names=["lead", "whole", "row", "at", "windows"])
+                of, at, count, suffix, whole = named_suffixes(piece, length)
+                yield _suffix_batch(piece.data, suffix, whole, rows[piece.first + of], at, count, length)
     return suffixes
 
 
-def _compare_neighbours(batches):
-    """Of rows sorted by (lead, whole, row, at): repeats, and with ``open`` set
-    first occurrences whose single windows may still occur elsewhere."""
+def _list_windows(length):
+    """Every window of the stretches in the last column, as a suffix of its own."""
+    def windows(batches):
+        for batch in batches:
+            rows, spans = batch.column(0).to_numpy(), batch.column(2)
+            for piece in text_slices(batch.column(1)):
+                of, (_, at, n) = _flat(spans, piece)
+                each = np.repeat(np.arange(len(n)), n)
+                at = at[each] + np.arange(len(each)) - np.repeat(np.cumsum(n) - n, n)
+                start = at + piece.offsets[of[each]]
+                yield _suffix_batch(piece.data, start, RollingHash(piece.data).of(start, length),
+                                    rows[piece.first + of[each]], at, np.ones(len(at), np.int64), length)
+    return windows
+
+
+def multikey_quicksort(keys):
+    """The order that sorts rows by several keys: all rows by the first key, then
+    only those that are still tied by the next."""
+    order = np.argsort(keys[0])
+    tied, run = np.arange(len(order)), np.zeros(len(order), np.int64)
+    for key, following in zip(keys, [*keys[1:], None], strict=True):
+        values = key[order[tied]]
+        new = np.r_[True, (values[1:] != values[:-1]) | (run[1:] != run[:-1])]
+        run = np.cumsum(new)
+        more = ~(new & np.r_[new[1:], True])
+        tied, run = tied[more], run[more]
+        if following is None or not len(tied):
+            return order
+        rows = order[tied]
+        order[tied] = rows[np.lexsort((following[rows], run))]
+
+
+def _compare_bucket(length, together):
+    """Sort a bucket's suffixes and say what is known of each stretch. A last row
+    describes the bucket's ends: leading bytes, stretch and number of different
+    stretches of its first and of its last group, and whether these are one."""
+    names = ["bucket", "state", "lead", "row", "at", "windows", "ends"]
+
+    def compare(batches):
+        from pyspark import TaskContext
+        held = [b for b in batches if len(b)]
+        if not held:
+            return
+        keys = [np.concatenate([b.column(i).to_numpy() for b in held]) for i in range(6)]
+        del held
+        order = multikey_quicksort(keys)
+        a, b, c, whole, row, place = (k[order] for k in keys)
+        new = np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]) | (c[1:] != c[:-1])]
+        repeat = ~new & np.r_[False, whole[1:] == whole[:-1]]
+        group = np.cumsum(new) - 1
+        kinds = np.add.reduceat((~repeat).astype(np.int64), np.flatnonzero(new))
+        state = np.select([kinds > together, kinds > 1], [PARTLY_MANY, PARTLY], UNIQUE)
+        state[-1], state[0] = LAST_GROUP, FIRST_GROUP
+        state = np.where(repeat, REPEAT, state[group]).astype(np.int32)
+        state[0] = FIRST_ROW
+        lead = mix(mix(mix(a.view(np.uint64)) + b.view(np.uint64)) + c.view(np.uint64)).view(np.int64)
+        ends = [lead[0], whole[0], kinds[0], lead[-1], whole[-1], kinds[-1], len(kinds) == 1]
+        keep = np.flatnonzero(state != UNIQUE)
+        bucket = TaskContext.get().partitionId()
+        columns = [np.full(len(keep), bucket, np.int32), state[keep], lead[keep], row[keep],
+                   place[keep] // length, (place[keep] % length + 1).astype(np.int32)]
+        ends_type = pa.list_(pa.int64())
+        yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.nulls(len(keep), ends_type)], names=names)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([bucket], pa.int32()), pa.array([UNIQUE], pa.int32()), *[pa.array([0])] * 3, pa.array([0], pa.int32()),
+             pa.array([[int(x) for x in ends]], ends_type)], names=names)
+    return compare
+
+
+def settle_ends(ends, together):
+    """(bucket, state, settled state) for the stretches that buckets could not judge
+    alone, from each bucket's (number, ends) in order."""
+    groups, heads = [], []  # a group: its kinds and the (bucket, state) it is known by
     before = None
-    for batch in batches:
-        lead, whole, row, at, windows = (c.to_numpy() for c in batch.columns)
-        if not len(lead):
-            continue
-        same_lead = np.r_[before is not None and lead[0] == before[0], lead[1:] == lead[:-1]]
-        repeat = same_lead & np.r_[before is not None and whole[0] == before[1], whole[1:] == whole[:-1]]
-        begin = np.flatnonzero(np.r_[True, lead[1:] != lead[:-1]])
-        group = np.cumsum(np.r_[True, lead[1:] != lead[:-1]]) - 1
-        kinds = np.add.reduceat((~repeat).astype(np.int64), begin) > 1
-        kinds[[0, -1]] = True
-        undecided = ~repeat & kinds[group]
-        keep = repeat | undecided
-        before = lead[-1], whole[-1]
-        yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in (lead, row, at, windows, undecided)],
-                                         names=["lead", "row", "at", "windows", "open"])
+    for bucket, (lead, whole, kinds, last_lead, last_whole, last_kinds, single) in ends:
+        joined = before is not None and before[0] == lead
+        repeat = joined and before[1] == whole
+        if not joined:
+            groups.append([0, []])
+        groups[-1][0] += kinds - repeat
+        groups[-1][1].append((bucket, FIRST_GROUP))
+        if repeat:
+            heads.append((bucket, FIRST_ROW, REPEAT))
+        else:
+            groups[-1][1].append((bucket, FIRST_ROW))
+        if not single:
+            groups.append([last_kinds, [(bucket, LAST_GROUP)]])
+        before = last_lead, last_whole
+    judged = [(kinds, at) for kinds, members in groups for at in members]
+    return heads + [(*at, PARTLY_MANY if kinds > together else PARTLY if kinds > 1 else UNIQUE) for kinds, at in judged]
+
+
+def _sort_suffixes(suffixes: DataFrame, buckets: int, length: int, together: int) -> DataFrame:
+    """(state, lead, row, at, windows) of all stretches that have a repeat or may have one."""
+    spark = suffixes.sparkSession
+    path = new_work_dir(spark, "suffix-buckets")
+    order = ["a", "b", "c", "whole", "row", "place"]
+    (suffixes.repartitionByRange(buckets, *order)
+     .mapInArrow(_compare_bucket(length, together), "bucket int, state int, lead long, row long, at long, windows int, ends array<long>")
+     .write.parquet(path))
+    compared = spark.read.parquet(path)
+    ends = sorted(compared.filter("ends is not null").select("bucket", "ends").collect())  # one row for each bucket
+    settled = spark.createDataFrame(settle_ends(ends, together), "bucket int, state int, settled int")
+    return (compared.filter("ends is null").join(F.broadcast(settled), ["bucket", "state"], "left")  # three for each
+            .withColumn("state", F.coalesce("settled", "state")).filter(F.col("state") != UNIQUE)
+            .select("state", "lead", "row", "at", "windows"))
+
+
+def _flat(spans, piece):
+    """The text's index of each entry in a slice's lists of structs, and their fields."""
+    mine = spans.slice(piece.first, len(piece))
+    flat, count = mine.flatten(), mine.value_lengths().fill_null(0).to_numpy()
+    fields = [flat.field(i).to_numpy(False) for i in range(flat.type.num_fields)]
+    return np.repeat(np.arange(len(piece)), count), fields
 
 
 def _list_stretches(length):
-    """(key, row, at, windows, bytes) of the stretches in the last column. The
-    windows of ``large`` groups are rows of their own, named by their hash."""
+    """(lead, row, at, windows, bytes) of the stretches in the last column."""
     def stretches(batches):
         for batch in batches:
             rows, spans = batch.column(0).to_numpy(), batch.column(2)
             for piece in text_slices(batch.column(1)):
-                mine = spans.slice(piece.first, len(piece))
-                flat, count = mine.flatten(), mine.value_lengths().fill_null(0).to_numpy()
-                lead, at, n, large = (flat.field(i).to_numpy(False) for i in range(4))
-                of = np.repeat(np.arange(len(piece)), count)
-                start = at + piece.offsets[of]
-                raw, small = piece.data.tobytes(), np.flatnonzero(~large)
-                texts = [raw[a:b] for a, b in zip(start[small].tolist(), (start + n + length - 1)[small].tolist(), strict=True)]
-                yield _stretch_batch(lead[small], rows[piece.first + of[small]], at[small], n[small], texts)
-                big = np.flatnonzero(large)
-                if len(big):
-                    each = np.repeat(big, n[big])
-                    step = np.arange(len(each)) - np.repeat(np.cumsum(n[big]) - n[big], n[big])
-                    h = RollingHash(piece.data).of(start[each] + step, length).astype(np.int64)
-                    yield _stretch_batch(h, rows[piece.first + of[each]], at[each] + step, np.ones(len(each), np.int32), [None] * len(each))
+                of, (lead, at, n) = _flat(spans, piece)
+                start, raw = at + piece.offsets[of], piece.data.tobytes()
+                texts = [raw[a:b] for a, b in zip(start.tolist(), (start + n + length - 1).tolist(), strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(lead), pa.array(rows[piece.first + of]), pa.array(at), pa.array(n, pa.int32()),
+                     pa.array(texts, pa.binary())], names=["lead", "row", "at", "windows", "bytes"])
     return stretches
 
 
-def _stretch_batch(key, row, at, windows, texts):
-    return pa.RecordBatch.from_arrays([pa.array(key), pa.array(row), pa.array(at), pa.array(windows, pa.int32()),
-                                       pa.array(texts, pa.binary())], names=["key", "row", "at", "windows", "bytes"])
-
-
 def _repeated_windows(length, at_once=20_000):
-    """Of rows sorted by key: all windows but the first of each content."""
+    """Of rows sorted by lead: all windows but the first of each content."""
     def compare(table):
-        key, row, at, n = (table.column(i).to_numpy() for i in range(4))
-        size = np.where(table.column(4).is_valid().to_numpy(), n + length - 1, 0)
-        data = np.frombuffer(b"".join(x for x in table.column(4).to_pylist() if x), np.uint8)
+        row, at, n = (table.column(i).to_numpy() for i in (1, 2, 3))
+        data = np.frombuffer(b"".join(table.column(4).to_pylist()), np.uint8)
         of = np.repeat(np.arange(len(n)), n)
         step = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
-        h, inside = key[of].astype(np.uint64), size[of] > 0
-        if len(data):
-            begin = np.cumsum(size) - size
-            h[inside] = RollingHash(data).of((begin[of] + step)[inside], length)
+        size = n + length - 1
+        h = RollingHash(data).of((np.cumsum(size) - size)[of] + step, length)
         at = at[of] + step
         order = np.lexsort((at, row[of], h))
         h, of, at = h[order], of[order], at[order]
@@ -208,26 +303,29 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     spark = df.sparkSession
     ensure_package_on_workers(spark)
     docs = with_row_key(df, key, text)
-    compared = new_work_dir(spark, "suffix-matches")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (docs.select("_row", text)
-     .mapInArrow(_list_suffixes(length), "lead long, whole long, row long, at long, windows int")
-     .repartitionByRange(parts, "lead", "whole", "row", "at").sortWithinPartitions("lead", "whole", "row", "at")
-     .mapInArrow(_compare_neighbours, "lead long, row long, at long, windows int, open boolean").write.parquet(compared))
-    compared = spark.read.parquet(compared)
-    open_ones = compared.filter("open")
-    large = open_ones.groupBy("lead").count().filter(F.col("count") > TOGETHER).select("lead", F.lit(True).alias("large"))
-    stretches = (open_ones.join(F.broadcast(large), "lead", "left")  # at most one in TOGETHER stretches
-                 .groupBy(F.col("row").alias("_open")).agg(F.collect_list(F.struct(
-                     "lead", "at", "windows", F.coalesce("large", F.lit(False)).alias("large"))).alias("_stretches")))
-    # Both joins read the same columns of all documents, so the texts are shuffled once.
-    windows = (docs.join(stretches, docs["_row"] == stretches["_open"], "left")
-               .select("_row", text, "_stretches", *[c for c in df.columns if c != text])
-               .mapInArrow(_list_stretches(length), "key long, row long, at long, windows int, bytes binary"))
-    single = (windows.repartition("key").sortWithinPartitions("key")
+    size = df.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES + 1)
+    compared = _sort_suffixes(docs.select("_row", text).mapInArrow(_list_suffixes(length), _SUFFIX), buckets, length, TOGETHER)
+
+    def with_stretches(state, how):
+        """Texts with their stretches of this state."""
+        stretches = (compared.filter(F.col("state") == state).groupBy(F.col("row").alias("_open"))
+                     .agg(F.collect_list(F.struct("lead", "at", "windows")).alias("_stretches")))
+        # The left join reads the same columns of all documents as the last one, so the texts are shuffled once.
+        return (docs.join(stretches, docs["_row"] == stretches["_open"], how)
+                .select("_row", text, "_stretches", *[c for c in df.columns if c != text]))
+
+    single = (with_stretches(PARTLY, "left")
+              .mapInArrow(_list_stretches(length), "lead long, row long, at long, windows int, bytes binary")
+              .repartition("lead").sortWithinPartitions("lead")
               .mapInArrow(_repeated_windows(length), "row long, at long, windows int"))
-    spans = (compared.filter("not open").select("row", "at", "windows").union(single)
-             .groupBy(F.col("row").alias("_repeated")).agg(F.collect_list(F.struct("at", "windows")).alias("_spans")))
+    repeats = compared.filter(F.col("state") == REPEAT).select("row", "at", "windows").union(single)
+    if not compared.filter(F.col("state") == PARTLY_MANY).isEmpty():
+        windows = with_stretches(PARTLY_MANY, "inner").mapInArrow(_list_windows(length), _SUFFIX)
+        again = _sort_suffixes(windows, buckets, length, TOGETHER)
+        repeats = repeats.union(again.filter(F.col("state") == REPEAT).select("row", "at", "windows"))
+    spans = (repeats.groupBy(F.col("row").alias("_repeated"))
+             .agg(F.collect_list(F.struct("at", "windows")).alias("_spans")))
     others = [c for c in df.columns if c not in (text, "kept", "n_bytes", "n_removed", "n_spans")]
     fields = [df.schema[c] for c in others] + [T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")]
     fields.append(T.StructField("kept", T.BinaryType()))

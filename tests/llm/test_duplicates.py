@@ -1,14 +1,16 @@
 """Near duplicates, repeated passages and shards against brute force."""
 
+import random
 import re
 
+import numpy as np
 import pytest
 
 from churnkit.llm.components import connected_components
 from churnkit.llm.ngram_join import keep_first_of_groups, near_duplicates
 from churnkit.llm.sharding import assign_shards
-from churnkit.llm.suffix_dedup import remove_repeats
-from tests.llm.made_up import documents, frame
+from churnkit.llm.suffix_dedup import multikey_quicksort, remove_repeats
+from tests.llm.made_up import documents, frame, sentence
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -119,3 +121,23 @@ def test_repeated_passages_in_large_groups(spark, monkeypatch):
     rows = documents()
     got = {r.doc_id: bytes(r.kept) for r in remove_repeats(frame(spark, rows)).collect()}
     assert got == {i: kept for i, (_, _, _, kept) in repeats(rows, 100).items()}
+
+
+def test_repeated_passages_that_fill_many_buckets(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", "23")
+    try:
+        rng = random.Random(5)
+        shared = sentence(rng, 30)
+        rows = [(i, shared if i % 3 else f"{rng.random()} {shared} {rng.random()}") for i in range(90)]
+        got = {r.doc_id: bytes(r.kept) for r in remove_repeats(frame(spark, rows)).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert got == {i: kept for i, (_, _, _, kept) in repeats(rows, 100).items()}
+
+
+def test_multikey_quicksort():
+    rng = np.random.default_rng(1)
+    for n in (1, 2, 1000):
+        keys = [rng.integers(0, 4, n) for _ in range(5)]
+        rows = np.array(keys).T
+        assert rows[multikey_quicksort(keys)].tolist() == sorted(rows.tolist())
