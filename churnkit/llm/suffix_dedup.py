@@ -307,7 +307,7 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES + 1)
     compared = _sort_suffixes(docs.select("_row", text).mapInArrow(_list_suffixes(length), _SUFFIX), buckets, length, TOGETHER)
 
-    def with_stretches(state, how):
+    def with_stretches(docs, state, how):
         """Texts with their stretches of this state."""
         stretches = (compared.filter(F.col("state") == state).groupBy(F.col("row").alias("_open"))
                      .agg(F.collect_list(F.struct("lead", "at", "windows")).alias("_stretches")))
@@ -315,13 +315,18 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", lengt
         return (docs.join(stretches, docs["_row"] == stretches["_open"], how)
                 .select("_row", text, "_stretches", *[c for c in df.columns if c != text]))
 
-    single = (with_stretches(PARTLY, "left")
+    single = (with_stretches(docs, PARTLY, "left")
               .mapInArrow(_list_stretches(length), "lead long, row long, at long, windows int, bytes binary")
               .repartition("lead").sortWithinPartitions("lead")
               .mapInArrow(_repeated_windows(length), "row long, at long, windows int"))
     repeats = compared.filter(F.col("state") == REPEAT).select("row", "at", "windows").union(single)
-    if not compared.filter(F.col("state") == PARTLY_MANY).isEmpty():
-        windows = with_stretches(PARTLY_MANY, "inner").mapInArrow(_list_windows(length), _SUFFIX)
+    # A stored table has a known size: Spark broadcasts it if small, so that only these texts are shuffled again.
+    holders = new_work_dir(spark, "suffix-holders")
+    compared.filter(F.col("state") == PARTLY_MANY).select(F.col("row").alias("_holder")).distinct().write.parquet(holders)
+    holders = spark.read.parquet(holders)
+    if not holders.isEmpty():
+        held = docs.join(holders, docs["_row"] == holders["_holder"], "left_semi")
+        windows = with_stretches(held, PARTLY_MANY, "inner").mapInArrow(_list_windows(length), _SUFFIX)
         again = _sort_suffixes(windows, buckets, length, TOGETHER)
         repeats = repeats.union(again.filter(F.col("state") == REPEAT).select("row", "at", "windows"))
     spans = (repeats.groupBy(F.col("row").alias("_repeated"))
