@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -137,6 +138,18 @@ def test_probabilities_equal_a_plain_model():
             assert got[h][i] == pytest.approx(likely(threes, off3, sequence, likely(twos, off2, sequence[1:], 0.2)))
 
 
+def test_judging_a_part_takes_little_memory_for_each_word():
+    rng, n = np.random.default_rng(3), 400_000
+    a, b, c = (rng.zipf(1.3, (3, n)) % 20_000).astype(np.int32)
+    half, share = rng.integers(0, 2, n), np.full(20_000, 1 / 20_000)
+    tracemalloc.start()
+    try:
+        sequence_probabilities(a, b, c, [half == 0, half == 1], [share, share])
+        assert tracemalloc.get_traced_memory()[1] < 65 * n  # bytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_copies_are_judged_alike(spark):
     texts = [" ".join(f"w{i * j % 17}" for j in range(30)) for i in range(40)]
     df = frame(spark, [*enumerate(texts), (100, texts[3]), (100, texts[3])]).withColumn("lang", F.lit("en"))
